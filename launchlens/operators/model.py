@@ -90,14 +90,23 @@ def predict(model: PipelineModel, matrix: DataFrame, key: str, out: str) -> Data
 
 def cross_validated_predictions(matrix: DataFrame, folds: DataFrame, key: str,
                                 features: Sequence[str], k: int = 5,
-                                params: dict | None = None) -> DataFrame:
-    """Out-of-fold predictions: each fold predicted by a model fitted on the other folds."""
+                                params: dict | None = None, parallelism: int | None = None) -> DataFrame:
+    """Out-of-fold predictions: each fold predicted by a model fitted on the other folds.
+
+    The k fits are independent, so they are submitted from a thread pool and
+    run as concurrent Spark jobs, as ``CrossValidator(parallelism=...)`` does.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = matrix.join(folds.select(key, "fold"), key)
-    parts = []
-    for f in range(k):
+
+    def fit_fold(f: int) -> DataFrame:
         model = fit_readiness_model(data.where(F.col("fold") != f), features, params)
-        parts.append(model.transform(data.where(F.col("fold") == f))
-                     .select(key, "fold", "label", F.col("prediction").alias("oof_predicted_score")))
+        return (model.transform(data.where(F.col("fold") == f))
+                .select(key, "fold", "label", F.col("prediction").alias("oof_predicted_score")))
+
+    with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
+        parts = list(pool.map(fit_fold, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
