@@ -64,7 +64,8 @@ def regularized_beta(x, a, b) -> Column:
 
 def normal_two_sided_p(z) -> Column:
     """Two-sided p of a standard normal statistic: min(1, erfc(|z| / sqrt 2))."""
-    return F.least(F.lit(1.0), erfc(F.abs(_col(z)) / F.sqrt(F.lit(2.0))))
+    zz = _col(z)
+    return F.when(zz.isNotNull(), F.least(F.lit(1.0), erfc(F.abs(zz) / F.sqrt(F.lit(2.0)))))
 
 
 def pearson_r(y, x) -> Column:
@@ -77,7 +78,8 @@ def pearson_r(y, x) -> Column:
     sxy = F.regr_sxy(yy, xx)
     den = F.sqrt(F.regr_sxx(yy, xx) * F.regr_syy(yy, xx))
     r = F.try_divide(sxy, F.when(den > 0, den))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULLs, so clamp only a defined r.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def t_test_p_from_r(r, n) -> Column:

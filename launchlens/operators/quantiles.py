@@ -42,33 +42,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     if method != "ranks":
         raise ValueError(f"unknown quantile method {method!r}")
     ranked = with_running_count(counts, by, ["_v"], count_col="_c", out="_cum")
-    ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_c"))
+    ranked = ranked.select(*[F.col(c).alias(f"_r_{c}") for c in by], "_v", "_cum",
+                           (F.col("_cum") - F.col("_c")).alias("_before"))
     totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(F.sum("_c").alias("_n"))
-    targets = []
+    targets = None
     for p, n in zip(probs, names):
         pos = (F.col("_n") - 1).cast("double") * float(p)
-        targets.append(totals.select(*by, F.lit(n).alias("_name"),
-                                     F.floor(pos).cast("long").alias("_lo"),
-                                     (pos - F.floor(pos)).alias("_frac")))
-    tgt = targets[0]
-    for t in targets[1:]:
-        tgt = tgt.unionByName(t)
-    tgt = tgt.withColumn("_hi", F.col("_lo") + F.when(F.col("_frac") > 0, 1).otherwise(0))
-    cond = [tgt[c].eqNullSafe(ranked[c]) for c in by]
-    lo_match = ranked.join(F.broadcast(tgt), cond + [
-        (ranked["_before"] <= tgt["_lo"]) & (tgt["_lo"] < ranked["_cum"])])
-    lo_v = lo_match.select(*[tgt[c] for c in by], "_name", "_frac", ranked["_v"].alias("_v_lo"))
-    hi_match = ranked.join(F.broadcast(tgt), cond + [
-        (ranked["_before"] <= tgt["_hi"]) & (tgt["_hi"] < ranked["_cum"])])
-    hi_v = hi_match.select(*[tgt[c] for c in by], "_name", ranked["_v"].alias("_v_hi"))
-    both = lo_v.join(hi_v, on=[*by, "_name"])
-    q = both.select(*by, "_name", (F.col("_v_lo").cast("double") + F.col("_frac") *
-                                    (F.col("_v_hi").cast("double") - F.col("_v_lo").cast("double"))
-                                    ).alias("_q"))
-    out = q.groupBy(*by).pivot("_name", list(names)).agg(F.first("_q"))
+        t = totals.select(*by, F.lit(n).alias("_name"), F.floor(pos).cast("long").alias("_lo"),
+                          (pos - F.floor(pos)).alias("_frac"))
+        targets = t if targets is None else targets.unionByName(t)
+    targets = targets.withColumn("_hi", F.col("_lo") + F.when(F.col("_frac") > 0, 1).otherwise(0))
+    # One target row per group and probability: a small table, broadcast onto the ranked values.
+    same_group = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in by]
+    lo_cond = _all(same_group + [(F.col("_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_cum"))])
+    hi_cond = _all(same_group + [(F.col("_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_cum"))])
+    lo = (F.broadcast(targets).join(ranked, lo_cond)
+          .select(*by, "_name", "_frac", "_hi", F.col("_v").cast("double").alias("_v_lo")))
+    q = (lo.join(ranked, hi_cond)
+         .select(*by, "_name", (F.col("_v_lo") + F.col("_frac") *
+                                (F.col("_v").cast("double") - F.col("_v_lo"))).alias("_q")))
+    grouped = q.groupBy(*by) if by else q.groupBy()
+    out = grouped.agg(*[F.max(F.when(F.col("_name") == n, F.col("_q"))).alias(n) for n in names])
     return out.select(*by, *names)
 
 
+def _all(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def quantile_edges(df: DataFrame, value: str, q: int, by: Sequence[str] = (),
                    method: str = "percentile") -> DataFrame:
     """Edges e0..eq at probabilities 0, 1/q, ..., 1 as one array column ``edges``."""

@@ -33,6 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from launchlens.functions.dates import strict_iso_date
 from launchlens.operators.score import composite_score
 from launchlens.operators.validate import build_clean_from_latest, first_failed_rule, launch_rules
+from launchlens.session import ship_package
 from launchlens.sources.feeds import LAUNCH_TABLE, RAW_LAUNCH_SCHEMA
 from launchlens.streaming.tables import apply_deltas, latest_snapshot, read_batches, write_batch
 
@@ -191,6 +192,7 @@ class LatestStreamJob:
 
     def start(self, feed: DataFrame, trigger_once: bool = True):
         """Start the stream; with ``trigger_once`` it processes what is available and stops."""
+        ship_package(self.spark)
         writer = (latest_changes(prepare_revisions(feed)).writeStream
                   .outputMode("update").option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self.process_batch))
