@@ -27,8 +27,11 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# On write an empty string is quoted ("") so that it reads back apart from NULL.
+# On write an empty string is quoted ("") and NULL is an empty unquoted field.  On read
+# the NULL marker is a NUL character, which display text never holds, so only an
+# unquoted empty field becomes NULL and a quoted one stays the empty string.
 _WRITE_ONLY = {"emptyValue": '""', "quoteAll": "false"}
+_READ_ONLY = {"nullValue": "\u0000", "emptyValue": ""}
 
 
 def _flat_schema(schema: T.StructType) -> T.StructType:
@@ -50,7 +53,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered CSV written by :func:`write_csv` with a declared schema."""
-    raw = (spark.read.options(**_COMMON).option("multiLine", "true")
+    raw = (spark.read.options(**_COMMON).options(**_READ_ONLY).option("multiLine", "true")
            .option("mode", "FAILFAST").option("enforceSchema", "false")
            .schema(_flat_schema(schema)).csv(path))
     cols = []
