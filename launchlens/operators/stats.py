@@ -29,7 +29,7 @@ def target_correlations(df: DataFrame, features: Sequence[str], target: str) ->
     agg = long.groupBy("feature").agg(pearson_r("_y", "_x").alias("r"),
                                       F.regr_count("_y", "_x").cast("long").alias("n_pairs"))
     domain = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
-    out = (F.broadcast(domain).join(agg, "feature", "left")
+    out = (agg.join(F.broadcast(domain), "feature", "right")
            .withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)).cast("long"))
            .withColumn("r", F.when(F.col("n_pairs") >= 2, F.col("r"))))
     # One row per feature: the ranking window runs over a small table.
@@ -51,7 +51,7 @@ def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     ).select("_kv.*")
     agg = long.groupBy("feature_a", "feature_b").agg(pearson_r("_xb", "_xa").alias("r"))
     domain = df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
-    return F.broadcast(domain).join(agg, ["feature_a", "feature_b"], "left")
+    return agg.join(F.broadcast(domain), ["feature_a", "feature_b"], "right")
 
 
 def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -95,7 +95,8 @@ def rank_sum_test(df: DataFrame, metrics: Sequence[str], group_flag: str) -> Dat
     a normal p-value.  The metrics are unpivoted and reduced to distinct
     (metric, value) counts; running counts over values come from bucketed
     windows, so no metric is ranked in a single task.  Returns metric, n1,
-    n2, u, z, p_value.
+    n2, u, z, p_value, and the group means mean1 and mean2 taken from the same
+    counts.
     """
     long = df.where(F.col(group_flag).isNotNull()).select(
         F.col(group_flag).cast("boolean").alias("_g"),
@@ -111,9 +112,11 @@ def rank_sum_test(df: DataFrame, metrics: Sequence[str], group_flag: str) -> Dat
            .agg(F.sum(F.col("a").cast("double") * midrank).alias("_r1"),
                 F.sum(F.col("a")).cast("long").alias("n1"),
                 F.sum(F.col("t")).cast("long").alias("_n"),
-                F.sum(tt * tt * tt - tt).alias("_ties")))
+                F.sum(tt * tt * tt - tt).alias("_ties"),
+                F.sum(F.col("a").cast("double") * F.col("v")).alias("_sum1"),
+                F.sum((F.col("t") - F.col("a")).cast("double") * F.col("v")).alias("_sum2")))
     names = df.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
-    per = F.broadcast(names).join(per, "metric", "left")
+    per = per.join(F.broadcast(names), "metric", "right")
     n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("double")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
     n2 = n - n1
@@ -124,4 +127,6 @@ def rank_sum_test(df: DataFrame, metrics: Sequence[str], group_flag: str) -> Dat
     return per.select(
         "metric", n1.cast("long").alias("n1"), n2.cast("long").alias("n2"),
         F.when(n > 0, u).alias("u"),
-        z.alias("z"), F.when(z.isNotNull(), normal_two_sided_p(z)).alias("p_value"))
+        z.alias("z"), F.when(z.isNotNull(), normal_two_sided_p(z)).alias("p_value"),
+        F.try_divide(F.col("_sum1"), F.when(n1 > 0, n1)).alias("mean1"),
+        F.try_divide(F.col("_sum2"), F.when(n2 > 0, n2)).alias("mean2"))

@@ -56,21 +56,25 @@ def trend_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50)
 
 def cohort_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-sum tests of twelve metrics between the top cohort and the rest."""
-    return rank_sum_test(LaunchStudy.open(spark, data_dir).scored, P.COMPARE_METRICS, "is_top10")
+    return rank_sum_test(LaunchStudy.open(spark, data_dir).scored, P.COMPARE_METRICS, "is_top10").drop(
+        "mean1", "mean2")
 
 
 def discount_score_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-sum test of scores between launches without (group 1) and with a discount."""
     rows = LaunchStudy.open(spark, data_dir).scored.withColumn(
         "_no_discount", ~F.col("has_launch_discount"))
-    return rank_sum_test(rows, ["score"], "_no_discount").drop("metric")
+    return rank_sum_test(rows, ["score"], "_no_discount").drop("metric", "mean1", "mean2")
 
 
 def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and rest means of twelve metrics with ratio, rank-test p and significance."""
     scored = LaunchStudy.open(spark, data_dir).scored
-    means = C.cohort_means(scored, P.COMPARE_METRICS, "is_top10")
+    # The rank test's (metric, value) counts also give both cohort means: one pass.
     tests = rank_sum_test(scored, P.COMPARE_METRICS, "is_top10")
+    order = spark.createDataFrame([(m, i) for i, m in enumerate(P.COMPARE_METRICS)], "metric string, _pos int")
+    means = tests.select("metric", F.col("mean1").alias("top_mean"), F.col("mean2").alias("rest_mean")) \
+        .join(F.broadcast(order), "metric", "right")
     return C.cohort_comparison(means, tests)
 
 
@@ -107,3 +111,42 @@ def weekday_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per release weekday against the mean of the daily means."""
     return C.weekday_profile(LaunchStudy.open(spark, data_dir).scored, "release_day_of_week", "score",
                              P.WEEKDAYS)
+
+
+def checklist_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per readiness rule: share of the top cohort and of the rest passing it, and the lift.
+
+    Tests whether each rule of the launch checklist actually separates the
+    best launches from the others.
+    """
+    from launchlens.plans.features import readiness_checklist
+    s = LaunchStudy.open(spark, data_dir)
+    rules = readiness_checklist(spark, data_dir)
+    rule_cols = [c for c in rules.columns if c.startswith("rule_")]
+    rows = s.scored.select("game_id", "is_top10").join(rules, "game_id")
+    long = C.unpivot(rows, rule_cols, keep=["is_top10"], name="rule", value="passed")
+    agg = long.groupBy("rule").agg(
+        F.avg(F.when(F.col("is_top10"), F.col("passed"))).alias("top_pass_rate"),
+        F.avg(F.when(~F.col("is_top10"), F.col("passed"))).alias("rest_pass_rate"))
+    return agg.select("rule", "top_pass_rate", "rest_pass_rate",
+                      F.try_divide(F.col("top_pass_rate"), F.when(F.col("rest_pass_rate") > 0,
+                                                                  F.col("rest_pass_rate"))).alias("lift"))
+
+
+def score_component_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean points each of the five score components adds, for the top cohort and the rest.
+
+    Shows which first-day outcome carries the gap between the cohorts.
+    """
+    scored = LaunchStudy.open(spark, data_dir).scored
+    parts = {}
+    for col, weight, kind, cap in P.SCORE_COMPONENTS:
+        x = F.col(col).cast("double")
+        term = x if kind == "ratio" else F.least(x / F.lit(float(cap)), F.lit(1.0)) if kind == "cap" \
+            else F.lit(1.0) - x
+        parts[col] = F.lit(float(weight)) * term
+    rows = scored.select(F.when(F.col("is_top10"), "top").otherwise("rest").alias("cohort"),
+                         *[v.alias(k) for k, v in parts.items()])
+    long = C.unpivot(rows, list(parts), keep=["cohort"], name="component", value="points")
+    return (long.groupBy("cohort", "component")
+            .agg(F.avg("points").alias("mean_points"), F.count(F.lit(1)).alias("n")))

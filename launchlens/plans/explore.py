@@ -27,7 +27,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean_score"),
         (F.avg(F.coalesce(F.col("is_f2p"), F.lit(False)).cast("double")) * 100).alias("pct_free"),
         (F.avg(F.col("has_early_access").cast("double")) * 100).alias("pct_early_access"))
-    med = exact_quantiles(a, "price_usd", [0.5], ["median_price"])
+    med = exact_quantiles(a, "price_usd", [0.5], ["median_price"], method="ranks")
     return base.crossJoin(med).select(
         "n_rows", F.lit(len(CLEAN_LAUNCH_SCHEMA.fields)).cast("int").alias("n_columns"),
         "n_studios", "first_release", "last_release", "mean_score",
@@ -171,7 +171,7 @@ def price_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wishlist_decile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = LaunchStudy.open(spark, data_dir).scored.where(F.col("wishlists").isNotNull())
-    edges = quantile_edges(rows, "wishlists", 10).cache()
+    edges = quantile_edges(rows, "wishlists", 10, method="ranks").cache()
     try:
         assert_distinct_edges(edges)
         edge_list = edges.collect()[0]["edges"]
@@ -195,9 +195,12 @@ def wishlist_decile_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("wishlists").alias("min_wishlists"),
         F.max("wishlists").alias("max_wishlists"),
         (F.avg(F.col("is_top10").cast("double")) * 100).alias("top_rate_pct"))
-    return per.select("decile", F.concat(F.lit("D"), F.col("decile").cast("string")).alias("label"),
-                      "n", "min_wishlists", "max_wishlists", "top_rate_pct",
-                      (F.col("top_rate_pct") > 10).alias("above_baseline"))
+    domain = spark.range(1, 11).select(F.col("id").cast("int").alias("decile"))
+    return (domain.join(per, "decile", "left")
+            .select("decile", F.concat(F.lit("D"), F.col("decile").cast("string")).alias("label"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("n"), "min_wishlists", "max_wishlists",
+                    "top_rate_pct", (F.col("top_rate_pct") > 10).alias("above_baseline"))
+            .orderBy("decile"))
 
 
 def score_wishlist_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

@@ -59,7 +59,7 @@ class LaunchStudy:
         for name in ("game_launches", "studios", "tag_catalog"):
             p = os.path.join(data_dir, f"{name}.parquet")
             stamp.append(os.path.getmtime(p) if os.path.exists(p) else None)
-        key = (id(spark), os.path.abspath(data_dir), tuple(stamp))
+        key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stamp))
         study = _OPEN.get(key)
         if study is None:
             study = _OPEN[key] = cls(spark, data_dir)
@@ -105,7 +105,9 @@ class LaunchStudy:
 
     @cached_property
     def studio_latest(self) -> DataFrame:
-        return latest_per_key(self.studios_feed, "studio_id", "updated_at")
+        """Latest attributes of every studio (written once; several jobs look it up)."""
+        return write_table(latest_per_key(self.studios_feed, "studio_id", "updated_at"),
+                           self.path("studio_latest"))
 
     @cached_property
     def studio_dim(self) -> DataFrame:
