@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from launchlens.operators.ranks import with_running_count
 
+# Distinct values one exact-percentile buffer may hold (about 16 bytes each).
+MAX_PERCENTILE_VALUES = 1_000_000
+
 
 def value_counts_of(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (by, value) with their row counts; NULL values dropped.
@@ -30,10 +33,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     holds the distinct values of one group, which suits bounded domains such
     as a two-decimal score.  ``method="ranks"`` never holds a group's values
     in one place: it ranks distinct values with distributed running counts
-    and picks the two values around each position.
+    and picks the two values around each position.  ``method="auto"`` counts
+    distinct (group, value) pairs up to ``MAX_PERCENTILE_VALUES`` and uses the
+    percentile buffer only below that bound.
     """
     by = list(by)
     counts = value_counts_of(df, value, by)
+    if method == "auto":
+        small = counts.limit(MAX_PERCENTILE_VALUES + 1).count() <= MAX_PERCENTILE_VALUES
+        method = "percentile" if small else "ranks"
     if method == "percentile":
         aggs = [F.percentile(F.col("_v").cast("double"), float(p), F.col("_c")).alias(n)
                 for p, n in zip(probs, names)]
@@ -52,15 +60,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
                           (pos - F.floor(pos)).alias("_frac"))
         targets = t if targets is None else targets.unionByName(t)
     targets = targets.withColumn("_hi", F.col("_lo") + F.when(F.col("_frac") > 0, 1).otherwise(0))
-    # One target row per group and probability: a small table, broadcast onto the ranked values.
+    # One target row per group and probability: a small table, broadcast onto the ranked
+    # values.  A value matches when its rank interval holds either neighbouring position.
     same_group = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in by]
-    lo_cond = _all(same_group + [(F.col("_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_cum"))])
-    hi_cond = _all(same_group + [(F.col("_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_cum"))])
-    lo = (F.broadcast(targets).join(ranked, lo_cond)
-          .select(*by, "_name", "_frac", "_hi", F.col("_v").cast("double").alias("_v_lo")))
-    q = (lo.join(ranked, hi_cond)
-         .select(*by, "_name", (F.col("_v_lo") + F.col("_frac") *
-                                (F.col("_v").cast("double") - F.col("_v_lo"))).alias("_q")))
+    holds_lo = (F.col("_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_cum"))
+    holds_hi = (F.col("_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_cum"))
+    hits = F.broadcast(targets).join(ranked, _all(same_group + [holds_lo | holds_hi]))
+    v = F.col("_v").cast("double")
+    picked = (hits.groupBy(*by, "_name")
+              .agg(F.max(F.when(holds_lo, v)).alias("_v_lo"), F.max(F.when(holds_hi, v)).alias("_v_hi"),
+                   F.first("_frac").alias("_frac")))
+    q = picked.select(*by, "_name", (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo")))
+                      .alias("_q"))
     grouped = q.groupBy(*by) if by else q.groupBy()
     out = grouped.agg(*[F.max(F.when(F.col("_name") == n, F.col("_q"))).alias(n) for n in names])
     return out.select(*by, *names)

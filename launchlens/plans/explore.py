@@ -27,7 +27,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean_score"),
         (F.avg(F.coalesce(F.col("is_f2p"), F.lit(False)).cast("double")) * 100).alias("pct_free"),
         (F.avg(F.col("has_early_access").cast("double")) * 100).alias("pct_early_access"))
-    med = exact_quantiles(a, "price_usd", [0.5], ["median_price"], method="ranks")
+    med = exact_quantiles(a, "price_usd", [0.5], ["median_price"], method="auto")
     return base.crossJoin(med).select(
         "n_rows", F.lit(len(CLEAN_LAUNCH_SCHEMA.fields)).cast("int").alias("n_columns"),
         "n_studios", "first_release", "last_release", "mean_score",
@@ -171,7 +171,7 @@ def price_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wishlist_decile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = LaunchStudy.open(spark, data_dir).scored.where(F.col("wishlists").isNotNull())
-    edges = quantile_edges(rows, "wishlists", 10, method="ranks").cache()
+    edges = quantile_edges(rows, "wishlists", 10, method="auto").cache()
     try:
         assert_distinct_edges(edges)
         edge_list = edges.collect()[0]["edges"]

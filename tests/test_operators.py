@@ -63,14 +63,14 @@ def test_fixed_bins_are_right_closed(spark):
     assert tuple(_one(price.select(coarse, script))) == ("F2P", None)
 
 
-@pytest.mark.parametrize("method", ["percentile", "ranks"])
+@pytest.mark.parametrize("method", ["percentile", "ranks", "auto"])
 def test_exact_quantiles_interpolate(spark, method):
     df = spark.createDataFrame([(float(i),) for i in range(1, 11)], "x double")
     row = _one(exact_quantiles(df, "x", [0.5, 0.9], ["m", "p90"], method=method))
     assert row["m"] == pytest.approx(5.5) and row["p90"] == pytest.approx(9.1)
 
 
-@pytest.mark.parametrize("method", ["percentile", "ranks"])
+@pytest.mark.parametrize("method", ["percentile", "ranks", "auto"])
 def test_grouped_quantiles_match_numpy(spark, method):
     rng = random.Random(7)
     rows = [(g, float(rng.choice([rng.random() * 100, round(rng.random() * 10)]))) for g in "abc" for _ in range(300)]
