@@ -1,4 +1,4 @@
-"""Dimension lookups with a checked broadcast."""
+"""Dimension lookups with a checked broadcast and split hot keys."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # A dimension side is broadcast only when it has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# A key with more fact rows than this is joined apart from the rest.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -17,14 +19,27 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Many-to-one lookup of dimension attributes onto fact rows.
-
-    The dimension is broadcast only after its row count is checked against
-    ``max_broadcast_rows``.  Beyond that the join is a shuffle join; adaptive
-    execution then splits the partition of a hot key (one studio can carry a
-    large share of all launches) instead of leaving it to one task.
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Many-to-one lookup of dimension attributes onto fact rows (``how`` inner or left).
+
+    The dimension is broadcast when its row count is within
+    ``max_broadcast_rows``.  Otherwise hot keys (more than ``hot_key_rows``
+    fact rows each, found by a map-side-combined count) are joined against a
+    broadcast slice of the dimension holding only those keys, and the other
+    keys take a shuffle join, so no single task receives a hot key's rows.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
-    return facts.join(dim, on=key, how=how)
+        return facts.join(F.broadcast(dim), on=keys, how=how)
+    hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > hot_key_rows).select(*keys))
+    if hot.limit(1).count() == 0:
+        return facts.join(dim, on=keys, how=how)
+    # At most (fact rows / hot_key_rows) keys are hot, so this side stays small.
+    hot = F.broadcast(hot)
+    hot_facts = facts.join(hot, on=keys, how="left_semi")
+    cold_facts = facts.join(hot, on=keys, how="left_anti")
+    hot_dim = F.broadcast(dim.join(hot, on=keys, how="left_semi"))
+    return (hot_facts.join(hot_dim, on=keys, how=how)
+            .unionByName(cold_facts.join(dim, on=keys, how=how)))

@@ -215,3 +215,13 @@ def test_category_overrepresentation_breaks_ties_by_name(spark):
 
 def test_pairs_are_exhaustive():
     assert len(list(itertools.combinations(range(11), 2))) == 55
+
+
+def test_lookup_join_splits_hot_keys(spark):
+    from launchlens.operators.joins import lookup_join
+    facts = spark.createDataFrame([(i, 1 if i % 3 else (i % 7) + 2) for i in range(300)] + [(999, None)],
+                                  "fid long, k long")
+    dim = spark.createDataFrame([(k, f"s{k}") for k in range(1, 6)], "k long, name string")
+    plain = sorted(map(tuple, facts.join(dim, "k", "left").select("fid", "k", "name").collect()))
+    split = lookup_join(facts, dim, "k", "left", max_broadcast_rows=2, hot_key_rows=50)
+    assert sorted(map(tuple, split.select("fid", "k", "name").collect())) == plain
