@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.session import new_work_dir
@@ -10,10 +12,27 @@ from launchlens.streaming.hourly import HourlyIngestJob
 from launchlens.streaming.latest import LatestStreamJob, read_feed_stream
 
 
+_RUNS: dict = {}
+
+
 def run_latest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> LatestStreamJob:
-    """Run the latest-revision stream over the feed in ``data_dir``; returns the job."""
-    job = LatestStreamJob(spark, root or new_work_dir(spark, "launch-stream"))
-    job.run_available(read_feed_stream(spark, data_dir, f"{LAUNCH_TABLE}.parquet"))
+    """Run the latest-revision stream over the feed in ``data_dir``; returns the job.
+
+    Without an explicit ``root`` the run is shared by every stream table of the
+    same session and input: the clean table, daily counts and cohort flags all
+    read the tables one run wrote, and a changed input file starts a new run.
+    """
+    if root is not None:
+        job = LatestStreamJob(spark, root)
+        job.run_available(read_feed_stream(spark, data_dir, f"{LAUNCH_TABLE}.parquet"))
+        return job
+    feed = os.path.join(data_dir, f"{LAUNCH_TABLE}.parquet")
+    stamp = os.path.getmtime(feed) if os.path.exists(feed) else None
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp)
+    job = _RUNS.get(key)
+    if job is None:
+        job = run_latest_stream(spark, data_dir, new_work_dir(spark, "launch-stream"))
+        _RUNS[key] = job
     return job
 
 

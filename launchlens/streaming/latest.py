@@ -5,8 +5,11 @@ state; then a stateful operator keyed by game_id (Spark's state store, one
 small record per game) keeps the newest revision seen so far.  Only a
 revision strictly newer than the stored one passes, so copies and late old
 revisions change nothing, while a late newer revision replaces the stored
-one.  For every change the operator emits the new row with the old row's
-contribution, and ``foreachBatch`` writes:
+one.  The source row crosses into Python as one JSON text beside the few
+fields the state logic reads, and is unpacked on the JVM side afterwards,
+because Python's cost per game grows with the number of columns.  For every
+change the operator emits the new row with the old row's contribution, and
+``foreachBatch`` writes:
 
 * the changed rows to a batch-partitioned log (the clean and quarantine
   tables are the newest row per game in that log);
@@ -45,12 +48,12 @@ STATE_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-_PREV_FIELDS = [
-    T.StructField("prev_valid", T.BooleanType()),
-    T.StructField("prev_day", T.IntegerType()),
-    T.StructField("prev_paid", T.BooleanType()),
-    T.StructField("prev_score", T.DoubleType()),
-]
+# Source columns other than the key and the arrival time travel through the
+# stateful operator as one JSON text, so each game's pandas frame has eight
+# columns instead of twenty-five (Python's cost per game grows with the width).
+PAYLOAD_SCHEMA = T.StructType([f for f in RAW_LAUNCH_SCHEMA.fields
+                               if f.name not in ("game_id", "ingested_at")])
+
 _CUR_FIELDS = [
     T.StructField("reason", T.StringType()),
     T.StructField("ingested_us", T.LongType()),
@@ -58,7 +61,15 @@ _CUR_FIELDS = [
     T.StructField("paid", T.BooleanType()),
     T.StructField("score", T.DoubleType()),
 ]
-CHANGE_SCHEMA = T.StructType(RAW_LAUNCH_SCHEMA.fields + _CUR_FIELDS + _PREV_FIELDS)
+_PREV_FIELDS = [
+    T.StructField("prev_valid", T.BooleanType()),
+    T.StructField("prev_day", T.IntegerType()),
+    T.StructField("prev_paid", T.BooleanType()),
+    T.StructField("prev_score", T.DoubleType()),
+]
+PACKED_SCHEMA = T.StructType([T.StructField("game_id", T.StringType()),
+                              T.StructField("payload", T.StringType())] + _CUR_FIELDS)
+CHANGE_SCHEMA = T.StructType(PACKED_SCHEMA.fields + _PREV_FIELDS)
 LOG_SCHEMA = T.StructType(RAW_LAUNCH_SCHEMA.fields + _CUR_FIELDS + [T.StructField("batch_id", T.LongType())])
 DAILY_SCHEMA = T.StructType([T.StructField("day", T.IntegerType()),
                              T.StructField("n_games", T.LongType()),
@@ -92,43 +103,60 @@ def prepare_revisions(feed: DataFrame) -> DataFrame:
     })
 
 
+def pack_revisions(prepared: DataFrame) -> DataFrame:
+    """Key, the source row as JSON text, and the fields the state logic reads."""
+    payload = F.to_json(F.struct(*[F.col(f.name) for f in PAYLOAD_SCHEMA.fields]))
+    return prepared.select("game_id", payload.alias("payload"),
+                           *[F.col(f.name) for f in _CUR_FIELDS])
+
+
+def unpack_changes(changes: DataFrame) -> DataFrame:
+    """Source columns back from the JSON text, then the current and replaced fields."""
+    row = F.from_json("payload", PAYLOAD_SCHEMA)
+    unpacked = changes.withColumn("_row", row)
+    source = [F.col("game_id") if f.name == "game_id"
+              else F.timestamp_micros("ingested_us").alias("ingested_at") if f.name == "ingested_at"
+              else F.col(f"_row.{f.name}").alias(f.name)
+              for f in RAW_LAUNCH_SCHEMA.fields]
+    return unpacked.select(*source, *[F.col(f.name) for f in _CUR_FIELDS + _PREV_FIELDS])
+
+
 def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
 
 
 def advance_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the newest revision of one game; emit it with the replaced revision's fields."""
-    newest = None
+    newest, newest_us = None, None
     for pdf in batches:
         if pdf.empty:
             continue
-        row = pdf.loc[pdf["ingested_us"].idxmax()]
-        if newest is None or row["ingested_us"] > newest["ingested_us"]:
-            newest = row
+        arrivals = pdf["ingested_us"].to_numpy()
+        i = int(arrivals.argmax())
+        if newest_us is None or int(arrivals[i]) > newest_us:
+            newest, newest_us = pdf.iloc[i:i + 1], int(arrivals[i])
     if newest is None:
         return
     prev = state.get if state.exists else None
-    if prev is not None and int(newest["ingested_us"]) <= int(prev[0]):
+    if prev is not None and newest_us <= int(prev[0]):
         return
-    valid = _none(newest["reason"]) is None
-    day = _none(newest["day"])
-    paid = _none(newest["paid"])
-    score = _none(newest["score"])
-    state.update((int(newest["ingested_us"]), valid, None if day is None else int(day),
-                  None if paid is None else bool(paid), None if score is None else float(score)))
-    out = newest.to_dict()
-    out.update({
-        "prev_valid": None if prev is None else prev[1],
-        "prev_day": None if prev is None else prev[2],
-        "prev_paid": None if prev is None else prev[3],
-        "prev_score": None if prev is None else prev[4],
-    })
-    yield pd.DataFrame([out], columns=CHANGE_SCHEMA.fieldNames())
+    day = _none(newest["day"].iat[0])
+    paid = _none(newest["paid"].iat[0])
+    score = _none(newest["score"].iat[0])
+    state.update((newest_us, _none(newest["reason"].iat[0]) is None,
+                  None if day is None else int(day), None if paid is None else bool(paid),
+                  None if score is None else float(score)))
+    yield newest.assign(
+        prev_valid=pd.array([None if prev is None else prev[1]], dtype="boolean"),
+        prev_day=pd.array([None if prev is None else prev[2]], dtype="Int32"),
+        prev_paid=pd.array([None if prev is None else prev[3]], dtype="boolean"),
+        prev_score=pd.array([None if prev is None else prev[4]], dtype="Float64"),
+    )[CHANGE_SCHEMA.fieldNames()]
 
 
 def latest_changes(prepared: DataFrame) -> DataFrame:
     """Stream of per-game changes of the newest revision (stateful, keyed by game_id)."""
-    return prepared.groupBy("game_id").applyInPandasWithState(
+    return pack_revisions(prepared).groupBy("game_id").applyInPandasWithState(
         advance_latest, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
 
@@ -168,7 +196,7 @@ class LatestStreamJob:
 
     def process_batch(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        changes = changes.persist()
+        changes = unpack_changes(changes).persist()
         try:
             write_batch(changes.select(*[f.name for f in RAW_LAUNCH_SCHEMA.fields],
                                        *[f.name for f in _CUR_FIELDS]), self.log_root, batch_id)
