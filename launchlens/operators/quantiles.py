@@ -43,10 +43,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
         small = counts.limit(MAX_PERCENTILE_VALUES + 1).count() <= MAX_PERCENTILE_VALUES
         method = "percentile" if small else "ranks"
     if method == "percentile":
-        aggs = [F.percentile(F.col("_v").cast("double"), float(p), F.col("_c")).alias(n)
-                for p, n in zip(probs, names)]
+        # One array-valued percentile, so each group's values are buffered once.
+        qs = F.percentile(F.col("_v").cast("double"), [float(p) for p in probs], F.col("_c"))
         grouped = counts.groupBy(*by) if by else counts.groupBy()
-        return grouped.agg(*aggs)
+        return grouped.agg(qs.alias("_qs")).select(
+            *by, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
     if method != "ranks":
         raise ValueError(f"unknown quantile method {method!r}")
     ranked = with_running_count(counts, by, ["_v"], count_col="_c", out="_cum")

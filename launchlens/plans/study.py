@@ -186,9 +186,26 @@ class LaunchStudy:
         return write_table(stratified_folds(strata, "game_id", "stratum", P.N_FOLDS, P.FOLD_SEED),
                            self.path("folds"))
 
+    @cached_property
+    def _fits(self):
+        """The all-rows model and the out-of-fold predictions, fitted together.
+
+        A boosted-tree fit is a long chain of small jobs (a few per tree level),
+        so its time goes to per-job latency rather than data; the six
+        independent fits are submitted at once and share the executors.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            full = pool.submit(fit_readiness_model, self.feature_matrix, P.MODEL_FEATURES,
+                               self.model_params)
+            oof = pool.submit(cross_validated_predictions, self.feature_matrix, self.folds,
+                              "game_id", P.MODEL_FEATURES, P.N_FOLDS, self.model_params)
+            return full.result(), oof.result()
+
     @cached_property
     def model(self):
-        m = fit_readiness_model(self.feature_matrix, P.MODEL_FEATURES, self.model_params)
+        m = self._fits[0]
         m.write().overwrite().save(self.path("readiness_model"))
         return m
 
@@ -200,9 +217,7 @@ class LaunchStudy:
 
     @cached_property
     def oof_predictions(self) -> DataFrame:
-        oof = cross_validated_predictions(self.feature_matrix, self.folds, "game_id",
-                                          P.MODEL_FEATURES, P.N_FOLDS, self.model_params)
-        return write_table(oof, self.path("oof_predictions"))
+        return write_table(self._fits[1], self.path("oof_predictions"))
 
     @cached_property
     def importances(self) -> DataFrame:
