@@ -239,6 +239,36 @@ def genre_year_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("is_top10").cast("double")).alias("top_share"))
 
 
+def studio_track_record_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches, mean score and top-cohort share per studio-experience bin and release year.
+
+    Shows whether a longer track record pays off the same way in every year.
+    Launches outside the experience bins (no prior titles, more than thirty,
+    or no known studio) form the group with a NULL bin, so every scored
+    launch is counted once.
+    """
+    rows = LaunchStudy.open(spark, data_dir).scored
+    return rows.groupBy("exp_bin_index", "exp_bin", "release_year").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("is_top10").cast("double")).alias("top_share"))
+
+
+def discount_depth_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per launch discount percentage: launches, mean and exact median score, top-cohort share.
+
+    Splits the with/without-discount contrast by how deep the discount was.
+    The median is an exact interpolated quantile per discount level (scores
+    have two decimals, so each level's buffer holds at most 10,001 values).
+    """
+    rows = LaunchStudy.open(spark, data_dir).scored
+    stats = rows.groupBy("launch_discount_pct").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("is_top10").cast("double")).alias("top_share"))
+    med = exact_quantiles(rows, "score", [0.5], ["median_score"], by=["launch_discount_pct"])
+    return (stats.join(med, stats["launch_discount_pct"].eqNullSafe(med["launch_discount_pct"]), "left")
+            .select(stats["launch_discount_pct"], "n", "mean_score", "median_score", "top_share"))
+
+
 def monthly_release_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean releases, free releases, scored releases and mean score per release month."""
     a = LaunchStudy.open(spark, data_dir).analysis

@@ -217,6 +217,27 @@ SELECT CAST(date_trunc('month', release_date) AS DATE) AS month, count(*) AS n_r
        count(*) FILTER (WHERE price_usd = 0) AS n_free, count(score) AS n_scored, avg(score) AS mean_score
 FROM study GROUP BY 1""")
 
+STUDIO_TRACK_RECORD_TREND = _with(STUDY_CTE, """
+SELECT CASE WHEN developer_prior_titles > 0 AND developer_prior_titles <= 1 THEN 1
+            WHEN developer_prior_titles > 1 AND developer_prior_titles <= 3 THEN 2
+            WHEN developer_prior_titles > 3 AND developer_prior_titles <= 6 THEN 3
+            WHEN developer_prior_titles > 6 AND developer_prior_titles <= 10 THEN 4
+            WHEN developer_prior_titles > 10 AND developer_prior_titles <= 30 THEN 5 END AS exp_bin_index,
+       CASE WHEN developer_prior_titles > 0 AND developer_prior_titles <= 1 THEN '0-1'
+            WHEN developer_prior_titles > 1 AND developer_prior_titles <= 3 THEN '2-3'
+            WHEN developer_prior_titles > 3 AND developer_prior_titles <= 6 THEN '4-6'
+            WHEN developer_prior_titles > 6 AND developer_prior_titles <= 10 THEN '7-10'
+            WHEN developer_prior_titles > 10 AND developer_prior_titles <= 30 THEN '11+' END AS exp_bin,
+       CAST(year(release_date) AS INTEGER) AS release_year, count(*) AS n, avg(score) AS mean_score,
+       avg(CASE WHEN is_top10 THEN 1.0 ELSE 0.0 END) AS top_share
+FROM scored GROUP BY 1, 2, 3""")
+
+DISCOUNT_DEPTH_SCORE_STATS = _with(STUDY_CTE, """
+SELECT launch_discount_pct, count(*) AS n, avg(score) AS mean_score,
+       quantile_cont(score, 0.5) AS median_score,
+       avg(CASE WHEN is_top10 THEN 1.0 ELSE 0.0 END) AS top_share
+FROM scored GROUP BY 1""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -353,6 +374,8 @@ ORACLE_SQL = {
     "studio_launch_summary": STUDIO_LAUNCH_SUMMARY,
     "genre_year_score_stats": GENRE_YEAR_SCORE_STATS,
     "monthly_release_trend": MONTHLY_RELEASE_TREND,
+    "studio_track_record_trend": STUDIO_TRACK_RECORD_TREND,
+    "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,
     "top_launches_by_score": TOP_LAUNCHES_BY_SCORE,
