@@ -43,7 +43,11 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
         merged = latest_per_key(current.unionByName(incoming), key, order_col)
     else:
         merged = incoming
-    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path)
+    # One task per bucket writes it, so a merge adds one file per touched bucket
+    # instead of one per (task, bucket); size n_buckets so a bucket stays near a
+    # gigabyte as the table grows.
+    (merged.repartition(n_buckets, BUCKET_COL)
+     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path))
     (spark.read.parquet(staging_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table_path))
 

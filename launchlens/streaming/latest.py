@@ -11,8 +11,10 @@ because Python's cost per game grows with the number of columns.  For every
 change the operator emits the new row with the old row's contribution, and
 ``foreachBatch`` writes:
 
-* the changed rows to a batch-partitioned log (the clean and quarantine
-  tables are the newest row per game in that log);
+* the changed rows, upserted by game_id into a written latest-revision
+  table partitioned by a hash bucket of game_id (only the buckets a batch
+  touches are rewritten); the clean table is its valid rows and quarantine
+  its invalid ones;
 * daily release counts, updated by -1 for the old revision and +1 for the
   new one;
 * counts per two-decimal score, from which the exact 90th-percentile
@@ -28,17 +30,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from launchlens.functions.dates import strict_iso_date
+from launchlens.operators.merge import BUCKET_COL, clean_from_table, upsert_latest
 from launchlens.operators.score import composite_score
 from launchlens.operators.validate import build_clean_from_latest, first_failed_rule, launch_rules
 from launchlens.session import ship_package
 from launchlens.sources.feeds import LAUNCH_TABLE, RAW_LAUNCH_SCHEMA
-from launchlens.streaming.tables import apply_deltas, latest_snapshot, read_batches, write_batch
+from launchlens.streaming.tables import apply_deltas, latest_snapshot, read_batches, remove_own_folder
 
 STATE_SCHEMA = T.StructType([
     T.StructField("ingested_us", T.LongType()),
@@ -70,7 +73,8 @@ _PREV_FIELDS = [
 PACKED_SCHEMA = T.StructType([T.StructField("game_id", T.StringType()),
                               T.StructField("payload", T.StringType())] + _CUR_FIELDS)
 CHANGE_SCHEMA = T.StructType(PACKED_SCHEMA.fields + _PREV_FIELDS)
-LOG_SCHEMA = T.StructType(RAW_LAUNCH_SCHEMA.fields + _CUR_FIELDS + [T.StructField("batch_id", T.LongType())])
+TABLE_SCHEMA = T.StructType(RAW_LAUNCH_SCHEMA.fields + [T.StructField("reason", T.StringType()),
+                                                         T.StructField(BUCKET_COL, T.IntegerType())])
 DAILY_SCHEMA = T.StructType([T.StructField("day", T.IntegerType()),
                              T.StructField("n_games", T.LongType()),
                              T.StructField("n_paid", T.LongType())])
@@ -175,8 +179,12 @@ class LatestStreamJob:
         self.top_quantile = top_quantile
 
     @property
-    def log_root(self) -> str:
-        return f"{self.root}/latest_log"
+    def table_root(self) -> str:
+        return f"{self.root}/latest_table"
+
+    @property
+    def staging_root(self) -> str:
+        return f"{self.root}/staging"
 
     @property
     def daily_root(self) -> str:
@@ -198,8 +206,11 @@ class LatestStreamJob:
         spark = changes.sparkSession
         changes = unpack_changes(changes).persist()
         try:
-            write_batch(changes.select(*[f.name for f in RAW_LAUNCH_SCHEMA.fields],
-                                       *[f.name for f in _CUR_FIELDS]), self.log_root, batch_id)
+            # A replayed batch upserts the same rows again, which changes nothing.
+            staging = f"{self.staging_root}/batch_id={batch_id}"
+            upsert_latest(spark, self.table_root,
+                          changes.select(*[f.name for f in RAW_LAUNCH_SCHEMA.fields]), staging)
+            remove_own_folder(spark, staging)
             old = changes.where(F.col("prev_valid")).select(
                 F.col("prev_day").alias("day"), F.lit(-1).cast("long").alias("n_games"),
                 F.when(F.col("prev_paid"), -1).otherwise(0).cast("long").alias("n_paid"))
@@ -236,18 +247,21 @@ class LatestStreamJob:
             raise q.exception()
 
     # ---- tables read back ------------------------------------------------------------------
-    def log(self) -> DataFrame:
-        return read_batches(self.spark, self.log_root, LOG_SCHEMA)
-
     def current(self) -> DataFrame:
-        """Newest logged revision of each game (valid or not)."""
-        w = Window.partitionBy("game_id").orderBy(F.col("ingested_us").desc(), F.col("batch_id").desc())
-        return (self.log().withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
+        """Newest revision of each game seen so far (valid or not), with its reject reason."""
+        return read_batches(self.spark, self.table_root, TABLE_SCHEMA)
 
     def clean(self) -> DataFrame:
         """The clean launch table as maintained by the stream."""
-        cur = self.current()
-        return build_clean_from_latest(cur.select(*[f.name for f in RAW_LAUNCH_SCHEMA.fields], "reason"))
+        return clean_from_table(self.spark, self.table_root) if self._has_table() else \
+            build_clean_from_latest(self.current().drop(BUCKET_COL))
+
+    def _has_table(self) -> bool:
+        try:
+            self.spark.read.parquet(self.table_root).schema
+            return True
+        except Exception:
+            return False
 
     def quarantine(self) -> DataFrame:
         return self.current().where(F.col("reason").isNotNull()).select(
@@ -265,6 +279,7 @@ class LatestStreamJob:
         """Current top-cohort flag of every scored clean game under the newest threshold."""
         thr = (self.thresholds().orderBy(F.col("batch_id").desc()).limit(1)
                .select("threshold"))
-        scored = self.current().where(F.col("reason").isNull() & F.col("score").isNotNull())
+        scored = self.clean().select("game_id", composite_score().alias("score")).where(
+            F.col("score").isNotNull())
         return (scored.crossJoin(F.broadcast(thr))
                 .select("game_id", "score", "threshold", (F.col("score") >= F.col("threshold")).alias("is_top10")))

@@ -62,3 +62,9 @@ def apply_deltas(spark: SparkSession, root: str, batch_id: int, deltas: DataFram
         cond = F.col(c) != 0
         nonzero = cond if nonzero is None else nonzero | cond
     merged.where(nonzero).coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this job wrote earlier in the same batch (any file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
