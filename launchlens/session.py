@@ -71,32 +71,3 @@ def new_work_dir(spark: SparkSession, label: str = "run") -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
-
-
-_SHIPPED: set = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per session).
-
-    Python functions that run on executors (the stateful streaming operator)
-    are pickled by reference to this package.  When it is not installed on the
-    cluster, a zip of it is added with ``addPyFile``, which Spark distributes
-    to every executor.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    key = id(sc)
-    if key in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="launchlens-pkg-"), "launchlens.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for fn in files:
-                if fn.endswith(".py"):
-                    full = os.path.join(root, fn)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
-    _SHIPPED.add(key)

@@ -1,85 +1,47 @@
 """Streaming latest-revision table with quarantine, daily counts and cohort threshold.
 
-The feed is read as a stream.  Each row is validated and scored without
-state; then a stateful operator keyed by game_id (Spark's state store, one
-small record per game) keeps the newest revision seen so far.  Only a
-revision strictly newer than the stored one passes, so copies and late old
-revisions change nothing, while a late newer revision replaces the stored
-one.  The source row crosses into Python as one JSON text beside the few
-fields the state logic reads, and is unpacked on the JVM side afterwards,
-because Python's cost per game grows with the number of columns.  For every
-change the operator emits the new row with the old row's contribution, and
-``foreachBatch`` writes:
-
-* the changed rows, upserted by game_id into a written latest-revision
-  table partitioned by a hash bucket of game_id (only the buckets a batch
-  touches are rewritten); the clean table is its valid rows and quarantine
-  its invalid ones;
-* daily release counts, updated by -1 for the old revision and +1 for the
-  new one;
-* counts per two-decimal score, from which the exact 90th-percentile
-  threshold of the current scores is taken after every batch.
-
-Every batch write replaces its own folder, and the state store and source
-offsets live in the checkpoint, so a stopped stream resumes without loss or
-double counting.
+The feed is read as a stream, and every micro-batch is merged into a written
+latest-revision table keyed by game_id and partitioned by a hash bucket of
+game_id (see ``launchlens.operators.merge``): the newest revision per game
+over the table and the batch wins, so copies and late old revisions change
+nothing while a late newer revision replaces the stored one.  Only the
+buckets a batch touches are read and rewritten.
+
+Two small per-bucket tables are rebuilt from the merged rows of the touched
+buckets in the same batch:
+
+* daily counts: current clean games and paid games per release day;
+* score counts: current clean games per two-decimal score, from which the
+  exact 90th-percentile threshold is taken after every batch.
+
+Everything a batch writes is a function of the latest-revision table and the
+batch, so a batch replayed after a restart (the source offsets live in the
+checkpoint) writes the same result again: no loss and no double counting.
+No Python runs on executors, and no state store grows with the number of games.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from launchlens.functions.dates import strict_iso_date
-from launchlens.operators.merge import BUCKET_COL, clean_from_table, upsert_latest
+from launchlens.operators.merge import BUCKET_COL, upsert_latest
 from launchlens.operators.score import composite_score
-from launchlens.operators.validate import build_clean_from_latest, first_failed_rule, launch_rules
-from launchlens.session import ship_package
+from launchlens.operators.validate import build_clean_from_latest
 from launchlens.sources.feeds import LAUNCH_TABLE, RAW_LAUNCH_SCHEMA
-from launchlens.streaming.tables import apply_deltas, latest_snapshot, read_batches, remove_own_folder
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ingested_us", T.LongType()),
-    T.StructField("valid", T.BooleanType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("paid", T.BooleanType()),
-    T.StructField("score", T.DoubleType()),
-])
-
-# Source columns other than the key and the arrival time travel through the
-# stateful operator as one JSON text, so each game's pandas frame has eight
-# columns instead of twenty-five (Python's cost per game grows with the width).
-PAYLOAD_SCHEMA = T.StructType([f for f in RAW_LAUNCH_SCHEMA.fields
-                               if f.name not in ("game_id", "ingested_at")])
-
-_CUR_FIELDS = [
-    T.StructField("reason", T.StringType()),
-    T.StructField("ingested_us", T.LongType()),
-    T.StructField("day", T.IntegerType()),
-    T.StructField("paid", T.BooleanType()),
-    T.StructField("score", T.DoubleType()),
-]
-_PREV_FIELDS = [
-    T.StructField("prev_valid", T.BooleanType()),
-    T.StructField("prev_day", T.IntegerType()),
-    T.StructField("prev_paid", T.BooleanType()),
-    T.StructField("prev_score", T.DoubleType()),
-]
-PACKED_SCHEMA = T.StructType([T.StructField("game_id", T.StringType()),
-                              T.StructField("payload", T.StringType())] + _CUR_FIELDS)
-CHANGE_SCHEMA = T.StructType(PACKED_SCHEMA.fields + _PREV_FIELDS)
+from launchlens.streaming.tables import read_batches, remove_own_folder
+
 TABLE_SCHEMA = T.StructType(RAW_LAUNCH_SCHEMA.fields + [T.StructField("reason", T.StringType()),
                                                          T.StructField(BUCKET_COL, T.IntegerType())])
-DAILY_SCHEMA = T.StructType([T.StructField("day", T.IntegerType()),
+DAILY_SCHEMA = T.StructType([T.StructField("release_date", T.DateType()),
                              T.StructField("n_games", T.LongType()),
-                             T.StructField("n_paid", T.LongType())])
+                             T.StructField("n_paid", T.LongType()),
+                             T.StructField(BUCKET_COL, T.IntegerType())])
 SCORE_COUNT_SCHEMA = T.StructType([T.StructField("score", T.DoubleType()),
-                                   T.StructField("n", T.LongType())])
+                                   T.StructField("n", T.LongType()),
+                                   T.StructField(BUCKET_COL, T.IntegerType())])
 THRESHOLD_SCHEMA = T.StructType([T.StructField("threshold", T.DoubleType()),
                                  T.StructField("n_scored", T.LongType()),
                                  T.StructField("batch_id", T.LongType())])
@@ -94,89 +56,51 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str = f"{L
     return reader.parquet(source_dir)
 
 
-def prepare_revisions(feed: DataFrame) -> DataFrame:
-    """Stateless per-row columns: reject reason, arrival in microseconds, release day,
-    paid flag and score (NULL unless the row is valid)."""
-    reason = first_failed_rule(launch_rules())
-    return feed.withColumns({
-        "reason": reason,
-        "ingested_us": F.unix_micros("ingested_at"),
-        "day": F.unix_date(strict_iso_date("release_date")),
-        "paid": F.col("price_usd") > 0,
-        "score": F.when(reason.isNull(), composite_score()),
-    })
-
-
-def pack_revisions(prepared: DataFrame) -> DataFrame:
-    """Key, the source row as JSON text, and the fields the state logic reads."""
-    payload = F.to_json(F.struct(*[F.col(f.name) for f in PAYLOAD_SCHEMA.fields]))
-    return prepared.select("game_id", payload.alias("payload"),
-                           *[F.col(f.name) for f in _CUR_FIELDS])
-
-
-def unpack_changes(changes: DataFrame) -> DataFrame:
-    """Source columns back from the JSON text, then the current and replaced fields."""
-    row = F.from_json("payload", PAYLOAD_SCHEMA)
-    unpacked = changes.withColumn("_row", row)
-    source = [F.col("game_id") if f.name == "game_id"
-              else F.timestamp_micros("ingested_us").alias("ingested_at") if f.name == "ingested_at"
-              else F.col(f"_row.{f.name}").alias(f.name)
-              for f in RAW_LAUNCH_SCHEMA.fields]
-    return unpacked.select(*source, *[F.col(f.name) for f in _CUR_FIELDS + _PREV_FIELDS])
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
-def advance_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest revision of one game; emit it with the replaced revision's fields."""
-    newest, newest_us = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        arrivals = pdf["ingested_us"].to_numpy()
-        i = int(arrivals.argmax())
-        if newest_us is None or int(arrivals[i]) > newest_us:
-            newest, newest_us = pdf.iloc[i:i + 1], int(arrivals[i])
-    if newest is None:
-        return
-    prev = state.get if state.exists else None
-    if prev is not None and newest_us <= int(prev[0]):
-        return
-    day = _none(newest["day"].iat[0])
-    paid = _none(newest["paid"].iat[0])
-    score = _none(newest["score"].iat[0])
-    state.update((newest_us, _none(newest["reason"].iat[0]) is None,
-                  None if day is None else int(day), None if paid is None else bool(paid),
-                  None if score is None else float(score)))
-    yield newest.assign(
-        prev_valid=pd.array([None if prev is None else prev[1]], dtype="boolean"),
-        prev_day=pd.array([None if prev is None else prev[2]], dtype="Int32"),
-        prev_paid=pd.array([None if prev is None else prev[3]], dtype="boolean"),
-        prev_score=pd.array([None if prev is None else prev[4]], dtype="Float64"),
-    )[CHANGE_SCHEMA.fieldNames()]
-
-
-def latest_changes(prepared: DataFrame) -> DataFrame:
-    """Stream of per-game changes of the newest revision (stateful, keyed by game_id)."""
-    return pack_revisions(prepared).groupBy("game_id").applyInPandasWithState(
-        advance_latest, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def _threshold_from_counts(counts: DataFrame, p: float) -> DataFrame:
-    return counts.where(F.col("n") > 0).agg(
-        F.percentile("score", p, F.col("n")).alias("threshold"), F.sum("n").cast("long").alias("n_scored"))
+def bucket_daily_counts(merged: DataFrame) -> DataFrame:
+    """Clean games and paid games per (bucket, release day) of latest-revision rows.
+
+    Invalid rows still produce a (bucket, NULL day) row with zero counts, so
+    every bucket present in ``merged`` is rewritten, even one left with no
+    clean game.
+    """
+    valid = F.col("reason").isNull()
+    day = F.when(valid, strict_iso_date("release_date"))
+    return (merged.groupBy(BUCKET_COL, day.alias("release_date"))
+            .agg(F.count(F.when(valid, 1)).alias("n_games"),
+                 F.count(F.when(valid & (F.col("price_usd") > 0), 1)).alias("n_paid"))
+            .select("release_date", "n_games", "n_paid", BUCKET_COL))
+
+
+def bucket_score_counts(merged: DataFrame) -> DataFrame:
+    """Clean scored games per (bucket, score); a (bucket, NULL) row keeps every bucket present."""
+    score = F.when(F.col("reason").isNull(), composite_score())
+    return (merged.groupBy(BUCKET_COL, score.alias("score"))
+            .agg(F.count(score).alias("n"))
+            .select("score", "n", BUCKET_COL))
+
+
+def _replace_buckets(df: DataFrame, root: str) -> None:
+    """Overwrite the bucket partitions present in ``df``; other buckets stay as they are."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COL).parquet(root))
+
+
+def threshold_from_counts(counts: DataFrame, p: float) -> DataFrame:
+    """Exact interpolated ``p`` quantile of scores given (score, n) rows, and the scored total."""
+    per_score = (counts.where(F.col("score").isNotNull()).groupBy("score")
+                 .agg(F.sum("n").alias("n")).where(F.col("n") > 0))
+    return per_score.agg(F.percentile("score", p, F.col("n")).alias("threshold"),
+                         F.sum("n").cast("long").alias("n_scored"))
 
 
 class LatestStreamJob:
     """Runs the streaming latest-revision job with all its written tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, top_quantile: float = 0.9):
+    def __init__(self, spark: SparkSession, root: str, top_quantile: float = 0.9, n_buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.top_quantile = top_quantile
+        self.n_buckets = n_buckets
 
     @property
     def table_root(self) -> str:
@@ -202,38 +126,23 @@ class LatestStreamJob:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def process_batch(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = unpack_changes(changes).persist()
-        try:
-            # A replayed batch upserts the same rows again, which changes nothing.
-            staging = f"{self.staging_root}/batch_id={batch_id}"
-            upsert_latest(spark, self.table_root,
-                          changes.select(*[f.name for f in RAW_LAUNCH_SCHEMA.fields]), staging)
-            remove_own_folder(spark, staging)
-            old = changes.where(F.col("prev_valid")).select(
-                F.col("prev_day").alias("day"), F.lit(-1).cast("long").alias("n_games"),
-                F.when(F.col("prev_paid"), -1).otherwise(0).cast("long").alias("n_paid"))
-            new = changes.where(F.col("reason").isNull()).select(
-                "day", F.lit(1).cast("long").alias("n_games"),
-                F.when(F.col("paid"), 1).otherwise(0).cast("long").alias("n_paid"))
-            apply_deltas(spark, self.daily_root, batch_id, old.unionByName(new), ["day"], ["n_games", "n_paid"])
-            s_old = changes.where(F.col("prev_score").isNotNull()).select(
-                F.col("prev_score").alias("score"), F.lit(-1).cast("long").alias("n"))
-            s_new = changes.where(F.col("score").isNotNull()).select("score", F.lit(1).cast("long").alias("n"))
-            apply_deltas(spark, self.score_root, batch_id, s_old.unionByName(s_new), ["score"], ["n"])
-            counts = latest_snapshot(spark, self.score_root, SCORE_COUNT_SCHEMA)
-            (_threshold_from_counts(counts, self.top_quantile)
-             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").parquet(f"{self.threshold_root}/batch_id={batch_id}"))
-        finally:
-            changes.unpersist()
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staging = f"{self.staging_root}/batch_id={batch_id}"
+        # The merged rows of the touched buckets stay in staging until the counts are rebuilt.
+        upsert_latest(spark, self.table_root, batch, staging, n_buckets=self.n_buckets)
+        merged = spark.read.parquet(staging)
+        _replace_buckets(bucket_daily_counts(merged), self.daily_root)
+        _replace_buckets(bucket_score_counts(merged), self.score_root)
+        counts = spark.read.schema(SCORE_COUNT_SCHEMA).parquet(self.score_root)
+        (threshold_from_counts(counts, self.top_quantile)
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{self.threshold_root}/batch_id={batch_id}"))
+        remove_own_folder(spark, staging)
 
     def start(self, feed: DataFrame, trigger_once: bool = True):
         """Start the stream; with ``trigger_once`` it processes what is available and stops."""
-        ship_package(self.spark)
-        writer = (latest_changes(prepare_revisions(feed)).writeStream
-                  .outputMode("update").option("checkpointLocation", self.checkpoint)
+        writer = (feed.writeStream.option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self.process_batch))
         if trigger_once:
             writer = writer.trigger(availableNow=True)
@@ -253,24 +162,18 @@ class LatestStreamJob:
 
     def clean(self) -> DataFrame:
         """The clean launch table as maintained by the stream."""
-        return clean_from_table(self.spark, self.table_root) if self._has_table() else \
-            build_clean_from_latest(self.current().drop(BUCKET_COL))
-
-    def _has_table(self) -> bool:
-        try:
-            self.spark.read.parquet(self.table_root).schema
-            return True
-        except Exception:
-            return False
+        return build_clean_from_latest(self.current().drop(BUCKET_COL))
 
     def quarantine(self) -> DataFrame:
         return self.current().where(F.col("reason").isNotNull()).select(
             *[f.name for f in RAW_LAUNCH_SCHEMA.fields], "reason")
 
     def daily_counts(self) -> DataFrame:
-        snap = latest_snapshot(self.spark, self.daily_root, DAILY_SCHEMA)
-        return snap.where(F.col("n_games") > 0).select(
-            F.date_from_unix_date("day").alias("release_date"), "n_games", "n_paid")
+        per_bucket = read_batches(self.spark, self.daily_root, DAILY_SCHEMA)
+        return (per_bucket.where(F.col("release_date").isNotNull()).groupBy("release_date")
+                .agg(F.sum("n_games").cast("long").alias("n_games"),
+                     F.sum("n_paid").cast("long").alias("n_paid"))
+                .where(F.col("n_games") > 0))
 
     def thresholds(self) -> DataFrame:
         return read_batches(self.spark, self.threshold_root, THRESHOLD_SCHEMA)

@@ -2,17 +2,12 @@
 
 Each micro-batch writes into its own ``batch_id=<n>`` folder, replacing it, so
 a batch replayed after a restart overwrites its earlier attempt instead of
-adding to it.  Small running tables (daily counts, score counts) are kept as
-snapshot versions ``v=<n>``: version n is the newest version before n plus
-the batch's changes, so replaying batch n rebuilds the same version.
+adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -25,45 +20,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All batch folders under ``root`` (empty with ``schema`` when none exist yet)."""
+    """All Parquet data under ``root`` (empty with ``schema`` when nothing was written yet)."""
     try:
         return spark.read.schema(schema).parquet(root)
     except Exception:
         return spark.createDataFrame([], schema)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    try:
-        return sorted(r["v"] for r in spark.read.parquet(root).select("v").distinct().collect())
-    except Exception:
-        return []
-
-
-def latest_snapshot(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
-    """The newest snapshot version (older than ``before`` if given) of a small running table."""
-    vs = [v for v in _versions(spark, root) if before is None or v < before]
-    if not vs:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/v={vs[-1]}").select(*schema.fieldNames())
-
-
-def apply_deltas(spark: SparkSession, root: str, batch_id: int, deltas: DataFrame,
-                 keys: Sequence[str], counters: Sequence[str]) -> None:
-    """Snapshot ``v=batch_id`` = previous snapshot + ``deltas`` summed per key, zero rows dropped.
-
-    For small tables whose size is bounded by their key domain (days of a
-    release calendar, two-decimal scores), so rewriting a version is cheap.
-    """
-    prev = latest_snapshot(spark, root, deltas.schema, before=batch_id)
-    merged = (prev.unionByName(deltas).groupBy(*keys)
-              .agg(*[F.sum(c).cast("long").alias(c) for c in counters]))
-    nonzero = None
-    for c in counters:
-        cond = F.col(c) != 0
-        nonzero = cond if nonzero is None else nonzero | cond
-    merged.where(nonzero).coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this job wrote earlier in the same batch (any file system)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
