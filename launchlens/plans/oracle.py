@@ -238,6 +238,80 @@ SELECT launch_discount_pct, count(*) AS n, avg(score) AS mean_score,
        avg(CASE WHEN is_top10 THEN 1.0 ELSE 0.0 END) AS top_share
 FROM scored GROUP BY 1""")
 
+FLAG_PREVALENCE_GAP = _with(STUDY_CTE, """
+, long AS (
+  SELECT is_top10, 'is_f2p' AS feature, is_f2p AS v FROM scored
+  UNION ALL SELECT is_top10, 'has_launch_discount', has_launch_discount FROM scored
+  UNION ALL SELECT is_top10, 'has_early_access', has_early_access FROM scored
+  UNION ALL SELECT is_top10, 'has_multiplayer', has_multiplayer FROM scored
+  UNION ALL SELECT is_top10, 'has_demo', has_demo FROM scored
+  UNION ALL SELECT is_top10, 'has_controller_support', has_controller_support FROM scored
+  UNION ALL SELECT is_top10, 'developer_is_established', developer_is_established FROM scored
+), per AS (
+  SELECT feature, avg(v::DOUBLE) FILTER (WHERE is_top10) * 100 AS t,
+         avg(v::DOUBLE) FILTER (WHERE NOT is_top10) * 100 AS r
+  FROM long WHERE v IS NOT NULL GROUP BY feature)
+SELECT feature, round_even(t * 10, 0) / 10 AS top_pct, round_even(r * 10, 0) / 10 AS rest_pct,
+       round_even((t - r) * 10, 0) / 10 AS gap_pp,
+       CAST(row_number() OVER (ORDER BY t - r DESC NULLS LAST, feature COLLATE "C") AS INTEGER) AS rank
+FROM per""")
+
+GENRE_SCORE_STATS = _with(STUDY_CTE, """
+, g AS (SELECT * FROM scored WHERE genre IS NOT NULL)
+SELECT genre, count(*) AS n, avg(score) AS mean, quantile_cont(score, 0.5) AS median,
+       stddev_samp(score) AS std, avg(score) - 0.3 * stddev_samp(score) AS band_lo,
+       avg(score) + 0.3 * stddev_samp(score) AS band_hi, (SELECT avg(score) FROM g) AS overall_mean,
+       CAST(row_number() OVER (ORDER BY avg(score) DESC, genre COLLATE "C") AS INTEGER) AS rank
+FROM g GROUP BY genre""")
+
+PRICE_BRACKET_SCORE_STATS = _with(STUDY_CTE, """
+, b AS (SELECT *, CASE WHEN price_usd > -0.01 AND price_usd <= 0.01 THEN 1 WHEN price_usd > 0.01 AND price_usd <= 9.99 THEN 2
+       WHEN price_usd > 9.99 AND price_usd <= 19.99 THEN 3 WHEN price_usd > 19.99 AND price_usd <= 29.99 THEN 4
+       WHEN price_usd > 29.99 AND price_usd <= 59.99 THEN 5 END AS bin_index FROM scored)
+SELECT ['F2P', '$1-10', '$10-20', '$20-30', '$30-60'][bin_index] AS price_bin, CAST(bin_index AS INTEGER) AS bin_index,
+       count(*) AS n, avg(score) AS mean, stddev_samp(score) AS std,
+       avg(score) - 0.3 * stddev_samp(score) AS band_lo, avg(score) + 0.3 * stddev_samp(score) AS band_hi
+FROM b WHERE bin_index IS NOT NULL GROUP BY bin_index""")
+
+EXPERIENCE_TOP_RATE = _with(STUDY_CTE, """
+, b AS (SELECT *, CASE WHEN developer_prior_titles > 0 AND developer_prior_titles <= 1 THEN 1
+       WHEN developer_prior_titles > 1 AND developer_prior_titles <= 3 THEN 2
+       WHEN developer_prior_titles > 3 AND developer_prior_titles <= 6 THEN 3
+       WHEN developer_prior_titles > 6 AND developer_prior_titles <= 10 THEN 4
+       WHEN developer_prior_titles > 10 AND developer_prior_titles <= 30 THEN 5 END AS bin_index FROM scored)
+SELECT ['0-1', '2-3', '4-6', '7-10', '11+'][bin_index] AS exp_bin, CAST(bin_index AS INTEGER) AS bin_index,
+       count(*) AS n, 100.0 * avg(is_top10::DOUBLE) AS top_rate_pct, 100.0 * avg(is_top10::DOUBLE) > 10 AS above_baseline
+FROM b WHERE bin_index IS NOT NULL GROUP BY bin_index""")
+
+TAG_ENRICHMENT = _with(STUDY_CTE, """
+, sizes AS (SELECT count(*) FILTER (WHERE is_top10) AS n_top, count(*) FILTER (WHERE NOT is_top10) AS n_rest
+            FROM scored),
+t AS (SELECT is_top10, unnest(list_distinct(tags)) AS tag FROM scored),
+per AS (SELECT tag, count(*) FILTER (WHERE is_top10) AS c_top, count(*) FILTER (WHERE NOT is_top10) AS c_rest
+        FROM t GROUP BY tag),
+sh AS (SELECT tag, c_top, c_top / n_top::DOUBLE AS ts, c_rest / n_rest::DOUBLE AS rs FROM per, sizes),
+e AS (SELECT *, CASE WHEN c_top = 0 THEN 0.0 ELSE ts / rs END AS enr FROM sh WHERE rs > 0.02)
+SELECT tag, round_even(ts * 100 * 10, 0) / 10 AS top_pct, round_even(rs * 100 * 10, 0) / 10 AS rest_pct,
+       round_even(enr * 100, 0) / 100 AS enrichment,
+       CAST(row_number() OVER (ORDER BY enr DESC, tag COLLATE "C") AS INTEGER) AS rank
+FROM e""")
+
+NUMERIC_DESCRIBE = _with(STUDY_CTE, """
+, long AS (
+  SELECT 'price_usd' AS column_name, price_usd::DOUBLE AS v FROM study
+  UNION ALL SELECT 'wishlists', wishlists::DOUBLE FROM study
+  UNION ALL SELECT 'reviews_24h', reviews_24h::DOUBLE FROM study
+  UNION ALL SELECT 'positive_ratio', positive_ratio::DOUBLE FROM study
+  UNION ALL SELECT 'peak_ccu_24h', peak_ccu_24h::DOUBLE FROM study
+  UNION ALL SELECT 'refund_rate', refund_rate::DOUBLE FROM study
+  UNION ALL SELECT 'median_playtime_24h', median_playtime_24h::DOUBLE FROM study
+  UNION ALL SELECT 'score', score FROM study)
+SELECT column_name, count(v) AS count, round_even(avg(v) * 100, 0) / 100 AS mean,
+       round_even(stddev_samp(v) * 100, 0) / 100 AS std, round_even(min(v) * 100, 0) / 100 AS min,
+       round_even(quantile_cont(v, 0.25) * 100, 0) / 100 AS p25, round_even(quantile_cont(v, 0.5) * 100, 0) / 100 AS p50,
+       round_even(quantile_cont(v, 0.75) * 100, 0) / 100 AS p75, round_even(max(v) * 100, 0) / 100 AS max
+FROM long GROUP BY column_name""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -375,6 +449,12 @@ ORACLE_SQL = {
     "genre_year_score_stats": GENRE_YEAR_SCORE_STATS,
     "monthly_release_trend": MONTHLY_RELEASE_TREND,
     "studio_track_record_trend": STUDIO_TRACK_RECORD_TREND,
+    "flag_prevalence_gap": FLAG_PREVALENCE_GAP,
+    "genre_score_stats": GENRE_SCORE_STATS,
+    "price_bracket_score_stats": PRICE_BRACKET_SCORE_STATS,
+    "experience_top_rate": EXPERIENCE_TOP_RATE,
+    "tag_enrichment": TAG_ENRICHMENT,
+    "numeric_describe": NUMERIC_DESCRIBE,
     "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,
