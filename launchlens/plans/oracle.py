@@ -312,6 +312,85 @@ SELECT column_name, count(v) AS count, round_even(avg(v) * 100, 0) / 100 AS mean
        round_even(quantile_cont(v, 0.75) * 100, 0) / 100 AS p75, round_even(max(v) * 100, 0) / 100 AS max
 FROM long GROUP BY column_name""")
 
+PAID_PRICE_HISTOGRAM = _with(CLEAN_CTE, """
+, paid AS (SELECT price_usd AS x FROM clean WHERE price_usd > 0),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM paid),
+w AS (SELECT lo, hi, (hi - lo) / 30 AS w FROM rng),
+b AS (SELECT least(29, greatest(0, CAST(floor((x - lo) / w) AS INTEGER))) AS e, x, lo, w FROM paid, w),
+fixed AS (SELECT CASE WHEN x < lo + e * w THEN e - 1
+                      WHEN x >= lo + (e + 1) * w AND e < 29 THEN e + 1 ELSE e END AS bin FROM b)
+SELECT CAST(i AS INTEGER) AS bin, lo + i * w AS bin_lo, lo + (i + 1) * w AS bin_hi,
+       (SELECT count(*) FROM fixed WHERE fixed.bin = i) AS n
+FROM w, range(30) t(i)""")
+
+# Decile = 1 + number of inner edges strictly below the value: (e(d-1), e(d)], e0 in decile 1.
+WISHLIST_DECILE_CTE = """
+, wv AS (SELECT game_id, wishlists, is_top10 FROM scored WHERE wishlists IS NOT NULL),
+edges AS (SELECT quantile_cont(wishlists::DOUBLE, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS inner_edges
+          FROM wv),
+d AS (SELECT wv.*, 1 + len(list_filter(inner_edges, lambda e: e < wishlists)) AS decile FROM wv, edges)"""
+
+WISHLIST_DECILES = _with(STUDY_CTE, WISHLIST_DECILE_CTE + """
+SELECT game_id, wishlists, CAST(decile AS INTEGER) AS decile, 'D' || decile AS label FROM d""")
+
+WISHLIST_DECILE_TOP_RATE = _with(STUDY_CTE, WISHLIST_DECILE_CTE + """
+SELECT CAST(t.decile AS INTEGER) AS decile, 'D' || t.decile AS label, count(d.game_id) AS n,
+       min(d.wishlists) AS min_wishlists, max(d.wishlists) AS max_wishlists,
+       100.0 * avg(d.is_top10::DOUBLE) AS top_rate_pct, 100.0 * avg(d.is_top10::DOUBLE) > 10 AS above_baseline
+FROM range(1, 11) t(decile) LEFT JOIN d ON d.decile = t.decile GROUP BY t.decile""")
+
+TARGET_CORRELATIONS = _with(STUDY_CTE, """
+, long AS (
+  SELECT score, 'price_usd' AS feature, price_usd::DOUBLE AS v FROM scored
+  UNION ALL SELECT score, 'is_f2p', is_f2p::DOUBLE FROM scored
+  UNION ALL SELECT score, 'has_launch_discount', has_launch_discount::DOUBLE FROM scored
+  UNION ALL SELECT score, 'launch_discount_pct', launch_discount_pct::DOUBLE FROM scored
+  UNION ALL SELECT score, 'n_tags', n_tags::DOUBLE FROM scored
+  UNION ALL SELECT score, 'has_early_access', has_early_access::DOUBLE FROM scored
+  UNION ALL SELECT score, 'has_multiplayer', has_multiplayer::DOUBLE FROM scored
+  UNION ALL SELECT score, 'has_controller_support', has_controller_support::DOUBLE FROM scored
+  UNION ALL SELECT score, 'developer_prior_titles', developer_prior_titles::DOUBLE FROM scored
+  UNION ALL SELECT score, 'developer_years_active', developer_years_active::DOUBLE FROM scored
+  UNION ALL SELECT score, 'developer_avg_prior_rating', developer_avg_prior_rating::DOUBLE FROM scored
+  UNION ALL SELECT score, 'developer_is_established', developer_is_established::DOUBLE FROM scored
+  UNION ALL SELECT score, 'wishlists', wishlists::DOUBLE FROM scored
+  UNION ALL SELECT score, 'has_demo', has_demo::DOUBLE FROM scored
+  UNION ALL SELECT score, 'marketing_score', marketing_score::DOUBLE FROM scored
+  UNION ALL SELECT score, 'reviews_24h', reviews_24h::DOUBLE FROM scored
+  UNION ALL SELECT score, 'positive_ratio', positive_ratio::DOUBLE FROM scored
+  UNION ALL SELECT score, 'peak_ccu_24h', peak_ccu_24h::DOUBLE FROM scored
+  UNION ALL SELECT score, 'review_velocity_per_hour', review_velocity_per_hour::DOUBLE FROM scored
+  UNION ALL SELECT score, 'refund_rate', refund_rate::DOUBLE FROM scored
+  UNION ALL SELECT score, 'median_playtime_24h', median_playtime_24h::DOUBLE FROM scored),
+per AS (SELECT feature, corr(score, v) AS r0, count(*) AS n_pairs FROM long WHERE v IS NOT NULL GROUP BY feature),
+r AS (SELECT feature, CASE WHEN isnan(r0) THEN NULL ELSE greatest(-1.0, least(1.0, r0)) END AS r, n_pairs FROM per)
+SELECT feature, r, n_pairs,
+       CAST(row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, feature COLLATE "C") AS INTEGER) AS rank
+FROM r""")
+
+SCORE_BOX_BY_DISCOUNT = _with(STUDY_CTE, """
+, q AS (SELECT has_launch_discount AS g, count(*) AS n, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.5) AS median,
+               quantile_cont(score, 0.75) AS q3 FROM scored GROUP BY 1),
+w AS (SELECT q.g, min(s.score) FILTER (WHERE s.score >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+             max(s.score) FILTER (WHERE s.score <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+      FROM scored s JOIN q ON s.has_launch_discount IS NOT DISTINCT FROM q.g GROUP BY q.g)
+SELECT q.g AS has_launch_discount, n, q1, median, q3, whisker_lo, whisker_hi,
+       (SELECT count(*) FROM scored s WHERE s.has_launch_discount IS NOT DISTINCT FROM q.g
+          AND (s.score < whisker_lo OR s.score > whisker_hi)) AS n_outliers
+FROM q JOIN w ON q.g IS NOT DISTINCT FROM w.g""")
+
+SCORE_BOX_BY_STUDIO_TYPE = _with(STUDY_CTE, """
+, q AS (SELECT developer_is_established AS g, count(*) AS n, quantile_cont(score, 0.25) AS q1, quantile_cont(score, 0.5) AS median,
+               quantile_cont(score, 0.75) AS q3 FROM scored GROUP BY 1),
+w AS (SELECT q.g, min(s.score) FILTER (WHERE s.score >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+             max(s.score) FILTER (WHERE s.score <= q3 + 1.5 * (q3 - q1)) AS whisker_hi
+      FROM scored s JOIN q ON s.developer_is_established IS NOT DISTINCT FROM q.g GROUP BY q.g)
+SELECT q.g AS developer_is_established, n, q1, median, q3, whisker_lo, whisker_hi,
+       (SELECT count(*) FROM scored s WHERE s.developer_is_established IS NOT DISTINCT FROM q.g
+          AND (s.score < whisker_lo OR s.score > whisker_hi)) AS n_outliers
+FROM q JOIN w ON q.g IS NOT DISTINCT FROM w.g""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -455,6 +534,12 @@ ORACLE_SQL = {
     "experience_top_rate": EXPERIENCE_TOP_RATE,
     "tag_enrichment": TAG_ENRICHMENT,
     "numeric_describe": NUMERIC_DESCRIBE,
+    "paid_price_histogram": PAID_PRICE_HISTOGRAM,
+    "wishlist_deciles": WISHLIST_DECILES,
+    "wishlist_decile_top_rate": WISHLIST_DECILE_TOP_RATE,
+    "target_correlations": TARGET_CORRELATIONS,
+    "score_box_by_discount": SCORE_BOX_BY_DISCOUNT,
+    "score_box_by_studio_type": SCORE_BOX_BY_STUDIO_TYPE,
     "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,
