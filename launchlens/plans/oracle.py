@@ -391,6 +391,78 @@ SELECT q.g AS developer_is_established, n, q1, median, q3, whisker_lo, whisker_h
           AND (s.score < whisker_lo OR s.score > whisker_hi)) AS n_outliers
 FROM q JOIN w ON q.g IS NOT DISTINCT FROM w.g""")
 
+# Equal-width bins: floor estimate, then corrected against the reported edges lo + i * w.
+SCORE_WISHLIST_GRID = _with(STUDY_CTE, """
+, pts AS (SELECT log10(greatest(wishlists, 1)::DOUBLE) AS x, score AS y, is_top10 FROM scored
+          WHERE wishlists IS NOT NULL),
+rx AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xlo,
+              CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS xhi FROM pts),
+ry AS (SELECT CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS ylo,
+              CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS yhi FROM pts),
+b AS (SELECT p.*, xlo, (xhi - xlo) / 20 AS xw, ylo, (yhi - ylo) / 20 AS yw FROM pts p, rx, ry),
+e AS (SELECT *, least(19, greatest(0, CAST(floor((x - xlo) / xw) AS INTEGER))) AS ex,
+                least(19, greatest(0, CAST(floor((y - ylo) / yw) AS INTEGER))) AS ey FROM b),
+f AS (SELECT CASE WHEN x < xlo + ex * xw THEN ex - 1 WHEN x >= xlo + (ex + 1) * xw AND ex < 19 THEN ex + 1 ELSE ex END AS bx,
+             CASE WHEN y < ylo + ey * yw THEN ey - 1 WHEN y >= ylo + (ey + 1) * yw AND ey < 19 THEN ey + 1 ELSE ey END AS "by", is_top10 FROM e)
+SELECT CAST(bx AS INTEGER) AS bx, CAST("by" AS INTEGER) AS "by", count(*) AS n,
+       avg(is_top10::DOUBLE) AS top_share
+FROM f GROUP BY 1, 2""")
+
+WISHLIST_LOG_DENSITY = _with(STUDY_CTE, """
+, pts AS (SELECT CASE WHEN is_top10 THEN 'top' ELSE 'rest' END AS cohort,
+                 log10(greatest(wishlists, 1)::DOUBLE) AS x FROM scored WHERE wishlists IS NOT NULL),
+rng AS (SELECT cohort, count(*) AS n_c,
+               CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM pts GROUP BY cohort),
+w AS (SELECT cohort, n_c, lo, (hi - lo) / 40 AS w FROM rng),
+e AS (SELECT p.cohort, p.x, w.lo, w.w, least(39, greatest(0, CAST(floor((p.x - w.lo) / w.w) AS INTEGER))) AS e
+      FROM pts p JOIN w USING (cohort)),
+f AS (SELECT cohort, CASE WHEN x < lo + e * w THEN e - 1 WHEN x >= lo + (e + 1) * w AND e < 39 THEN e + 1 ELSE e END AS bin FROM e),
+c AS (SELECT cohort, bin, count(*) AS n FROM f GROUP BY 1, 2)
+SELECT w.cohort, CAST(t.i AS INTEGER) AS bin, lo + t.i * w AS bin_lo, lo + (t.i + 1) * w AS bin_hi,
+       coalesce(c.n, 0) AS n,
+       coalesce(c.n, 0)::DOUBLE / (n_c::DOUBLE * ((lo + (t.i + 1) * w) - (lo + t.i * w))) AS density
+FROM w CROSS JOIN range(40) t(i) LEFT JOIN c ON c.cohort = w.cohort AND c.bin = t.i""")
+
+TOP_FEATURE_CORRELATION_MATRIX = _with(STUDY_CTE, """
+, long AS (
+  SELECT game_id, score, 'price_usd' AS feature, price_usd::DOUBLE AS v FROM scored
+  UNION ALL SELECT game_id, score, 'is_f2p', is_f2p::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'has_launch_discount', has_launch_discount::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'launch_discount_pct', launch_discount_pct::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'n_tags', n_tags::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'has_early_access', has_early_access::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'has_multiplayer', has_multiplayer::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'has_controller_support', has_controller_support::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'developer_prior_titles', developer_prior_titles::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'developer_years_active', developer_years_active::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'developer_avg_prior_rating', developer_avg_prior_rating::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'developer_is_established', developer_is_established::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'wishlists', wishlists::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'has_demo', has_demo::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'marketing_score', marketing_score::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'reviews_24h', reviews_24h::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'positive_ratio', positive_ratio::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'peak_ccu_24h', peak_ccu_24h::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'review_velocity_per_hour', review_velocity_per_hour::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'refund_rate', refund_rate::DOUBLE FROM scored
+  UNION ALL SELECT game_id, score, 'median_playtime_24h', median_playtime_24h::DOUBLE FROM scored),
+per AS (SELECT feature, corr(score, v) AS r0 FROM long WHERE v IS NOT NULL GROUP BY feature),
+ranked AS (SELECT feature, row_number() OVER (
+             ORDER BY abs(CASE WHEN isnan(r0) THEN NULL ELSE r0 END) DESC NULLS LAST, feature COLLATE "C") AS pos
+           FROM per),
+vars AS (SELECT feature, pos FROM ranked WHERE pos <= 10 UNION ALL SELECT 'score', 11),
+lv AS (SELECT game_id, feature, v FROM long WHERE v IS NOT NULL
+       UNION ALL SELECT game_id, 'score', score FROM scored),
+pairs AS (SELECT a.feature AS feature_a, b.feature AS feature_b FROM vars a JOIN vars b ON a.pos < b.pos),
+vals AS (SELECT p.feature_a, p.feature_b, la.v AS va, lb.v AS vb
+         FROM pairs p JOIN lv la ON la.feature = p.feature_a JOIN lv lb ON lb.feature = p.feature_b
+         AND lb.game_id = la.game_id),
+r AS (SELECT feature_a, feature_b, corr(vb, va) AS r0 FROM vals GROUP BY 1, 2)
+SELECT p.feature_a, p.feature_b,
+       CASE WHEN r.r0 IS NULL OR isnan(r.r0) THEN NULL ELSE greatest(-1.0, least(1.0, r.r0)) END AS r
+FROM pairs p LEFT JOIN r USING (feature_a, feature_b)""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -540,6 +612,9 @@ ORACLE_SQL = {
     "target_correlations": TARGET_CORRELATIONS,
     "score_box_by_discount": SCORE_BOX_BY_DISCOUNT,
     "score_box_by_studio_type": SCORE_BOX_BY_STUDIO_TYPE,
+    "score_wishlist_grid": SCORE_WISHLIST_GRID,
+    "wishlist_log_density": WISHLIST_LOG_DENSITY,
+    "top_feature_correlation_matrix": TOP_FEATURE_CORRELATION_MATRIX,
     "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,
