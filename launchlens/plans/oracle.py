@@ -463,6 +463,29 @@ SELECT p.feature_a, p.feature_b,
        CASE WHEN r.r0 IS NULL OR isnan(r.r0) THEN NULL ELSE greatest(-1.0, least(1.0, r.r0)) END AS r
 FROM pairs p LEFT JOIN r USING (feature_a, feature_b)""")
 
+TREND_ROWS_CTE = """
+, t AS (SELECT developer_avg_prior_rating AS x, score AS y FROM scored WHERE developer_avg_prior_rating IS NOT NULL),
+line AS (SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept FROM t),
+pr AS (SELECT y, intercept + slope * x AS prediction, y - (intercept + slope * x) AS residual FROM t, line)"""
+
+TREND_LINE_METRICS = _with(STUDY_CTE, TREND_ROWS_CTE + """
+SELECT count(*) AS n,
+       1 - sum(residual * residual) / CASE WHEN var_pop(y) * count(*) > 0 THEN var_pop(y) * count(*) END AS r2,
+       avg(abs(residual)) AS mae
+FROM pr""")
+
+TREND_RESIDUAL_HISTOGRAM = _with(STUDY_CTE, TREND_ROWS_CTE + """,
+res AS (SELECT residual AS x FROM pr WHERE residual IS NOT NULL),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM res),
+w AS (SELECT lo, hi, (hi - lo) / 50 AS w FROM rng WHERE lo IS NOT NULL),
+b AS (SELECT least(49, greatest(0, CAST(floor((x - lo) / w) AS INTEGER))) AS e, x, lo, w FROM res, w),
+fixed AS (SELECT CASE WHEN x < lo + e * w THEN e - 1
+                      WHEN x >= lo + (e + 1) * w AND e < 49 THEN e + 1 ELSE e END AS bin FROM b)
+SELECT CAST(i AS INTEGER) AS bin, lo + i * w AS bin_lo, lo + (i + 1) * w AS bin_hi,
+       (SELECT count(*) FROM fixed WHERE fixed.bin = i) AS n
+FROM w, range(50) t(i)""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -615,6 +638,8 @@ ORACLE_SQL = {
     "score_wishlist_grid": SCORE_WISHLIST_GRID,
     "wishlist_log_density": WISHLIST_LOG_DENSITY,
     "top_feature_correlation_matrix": TOP_FEATURE_CORRELATION_MATRIX,
+    "trend_line_metrics": TREND_LINE_METRICS,
+    "trend_residual_histogram": TREND_RESIDUAL_HISTOGRAM,
     "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,
