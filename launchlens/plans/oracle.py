@@ -486,6 +486,31 @@ SELECT CAST(i AS INTEGER) AS bin, lo + i * w AS bin_lo, lo + (i + 1) * w AS bin_
        (SELECT count(*) FROM fixed WHERE fixed.bin = i) AS n
 FROM w, range(50) t(i)""")
 
+CHECKLIST_PASS_RATES = _with(STUDY_CTE, """
+, long AS (
+  SELECT is_top10, 'rule_track_record' AS rule, (coalesce(developer_prior_titles >= 3 AND developer_avg_prior_rating > 0.70, false))::DOUBLE AS passed FROM scored
+  UNION ALL SELECT is_top10, 'rule_wishlists', (coalesce(wishlists > 50000, false))::DOUBLE FROM scored
+  UNION ALL SELECT is_top10, 'rule_marketing', (coalesce(marketing_score >= 60, false))::DOUBLE FROM scored
+  UNION ALL SELECT is_top10, 'rule_demo', (coalesce(has_demo, false))::DOUBLE FROM scored
+  UNION ALL SELECT is_top10, 'rule_price', (coalesce(price_usd >= 10 AND price_usd <= 30, false))::DOUBLE FROM scored
+  UNION ALL SELECT is_top10, 'rule_not_early_access', (coalesce(NOT has_early_access, false))::DOUBLE FROM scored
+  UNION ALL SELECT is_top10, 'rule_midweek', (coalesce(isodow(release_date) IN (2, 3, 4), false))::DOUBLE FROM scored),
+per AS (SELECT rule, avg(passed) FILTER (WHERE is_top10) AS top_pass_rate,
+               avg(passed) FILTER (WHERE NOT is_top10) AS rest_pass_rate FROM long GROUP BY rule)
+SELECT rule, top_pass_rate, rest_pass_rate,
+       top_pass_rate / CASE WHEN rest_pass_rate > 0 THEN rest_pass_rate END AS lift
+FROM per""")
+
+SCORE_COMPONENT_CONTRIBUTIONS = _with(STUDY_CTE, """
+, c AS (SELECT CASE WHEN is_top10 THEN 'top' ELSE 'rest' END AS cohort, * EXCLUDE (is_top10) FROM scored),
+long AS (
+  SELECT cohort, 'positive_ratio' AS component, 30.0 * positive_ratio::DOUBLE AS points FROM c
+  UNION ALL SELECT cohort, 'reviews_24h', 20.0 * least(reviews_24h::DOUBLE / 500.0, 1.0) FROM c
+  UNION ALL SELECT cohort, 'peak_ccu_24h', 20.0 * least(peak_ccu_24h::DOUBLE / 5000.0, 1.0) FROM c
+  UNION ALL SELECT cohort, 'median_playtime_24h', 15.0 * least(median_playtime_24h::DOUBLE / 3.0, 1.0) FROM c
+  UNION ALL SELECT cohort, 'refund_rate', 15.0 * (1.0 - refund_rate::DOUBLE) FROM c)
+SELECT cohort, component, avg(points) AS mean_points, count(*) AS n FROM long GROUP BY 1, 2""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -640,6 +665,8 @@ ORACLE_SQL = {
     "top_feature_correlation_matrix": TOP_FEATURE_CORRELATION_MATRIX,
     "trend_line_metrics": TREND_LINE_METRICS,
     "trend_residual_histogram": TREND_RESIDUAL_HISTOGRAM,
+    "checklist_pass_rates": CHECKLIST_PASS_RATES,
+    "score_component_contributions": SCORE_COMPONENT_CONTRIBUTIONS,
     "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,
