@@ -56,8 +56,7 @@ def trend_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50)
 
 def cohort_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-sum tests of twelve metrics between the top cohort and the rest."""
-    return rank_sum_test(LaunchStudy.open(spark, data_dir).scored, P.COMPARE_METRICS, "is_top10").drop(
-        "mean1", "mean2")
+    return LaunchStudy.open(spark, data_dir).cohort_tests.drop("mean1", "mean2")
 
 
 def discount_score_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +68,8 @@ def discount_score_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and rest means of twelve metrics with ratio, rank-test p and significance."""
-    scored = LaunchStudy.open(spark, data_dir).scored
     # The rank test's (metric, value) counts also give both cohort means: one pass.
-    tests = rank_sum_test(scored, P.COMPARE_METRICS, "is_top10")
+    tests = LaunchStudy.open(spark, data_dir).cohort_tests
     order = spark.createDataFrame([(m, i) for i, m in enumerate(P.COMPARE_METRICS)], "metric string, _pos int")
     means = tests.select("metric", F.col("mean1").alias("top_mean"), F.col("mean2").alias("rest_mean")) \
         .join(F.broadcast(order), "metric", "right")

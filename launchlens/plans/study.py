@@ -29,6 +29,7 @@ from launchlens.operators.model import (cross_validated_predictions, feature_imp
                                         stratified_folds)
 from launchlens.operators.quantiles import exact_quantiles
 from launchlens.operators.score import composite_score, rate_per_period
+from launchlens.operators.stats import rank_sum_test
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.session import new_work_dir
 from launchlens.sources.feeds import read_launches, read_studios, read_tag_catalog
@@ -174,6 +175,16 @@ class LaunchStudy:
     def scored(self) -> DataFrame:
         return self.analysis.where(F.col("score").isNotNull())
 
+    @cached_property
+    def cohort_tests(self) -> DataFrame:
+        """Rank-sum tests and cohort means of the comparison metrics, top against rest (written).
+
+        Both the rank-test table and the cohort comparison read it, so the
+        bucketed ranking runs once per study.
+        """
+        return write_table(rank_sum_test(self.scored, P.COMPARE_METRICS, "is_top10"),
+                           self.path("cohort_tests"))
+
     # ---- model -------------------------------------------------------------------------
     @cached_property
     def feature_matrix(self) -> DataFrame:
