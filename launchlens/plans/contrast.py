@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from launchlens import preset as P
 from launchlens.operators import cohorts as C
 from launchlens.operators.distributions import histogram
-from launchlens.operators.stats import (correlation_pairs, linear_trend,
-                                        rank_sum_test, target_correlations)
+from launchlens.operators.stats import correlation_pairs, linear_trend, rank_sum_test
 from launchlens.plans.study import LaunchStudy
 
 
 def target_correlations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of 21 launch features with the score, ranked by magnitude."""
-    return target_correlations(LaunchStudy.open(spark, data_dir).scored, P.CORRELATION_FEATURES, "score")
+    return LaunchStudy.open(spark, data_dir).score_correlations
 
 
 def top_feature_correlation_matrix(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Pairwise r among the k features most correlated with the score, and the score."""
-    scored = LaunchStudy.open(spark, data_dir).scored
-    ranked = target_correlations(scored, P.CORRELATION_FEATURES, "score")
-    top = [r["feature"] for r in ranked.where(F.col("rank") <= k).orderBy("rank").collect()]
+    s = LaunchStudy.open(spark, data_dir)
+    scored = s.scored
+    top = [r["feature"] for r in s.score_correlations.where(F.col("rank") <= k).orderBy("rank").collect()]
     return correlation_pairs(scored, top + ["score"])
 
 

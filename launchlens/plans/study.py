@@ -29,7 +29,7 @@ from launchlens.operators.model import (cross_validated_predictions, feature_imp
                                         stratified_folds)
 from launchlens.operators.quantiles import exact_quantiles
 from launchlens.operators.score import composite_score, rate_per_period
-from launchlens.operators.stats import rank_sum_test
+from launchlens.operators.stats import rank_sum_test, target_correlations
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.session import new_work_dir
 from launchlens.sources.feeds import read_launches, read_studios, read_tag_catalog
@@ -185,6 +185,15 @@ class LaunchStudy:
         return write_table(rank_sum_test(self.scored, P.COMPARE_METRICS, "is_top10"),
                            self.path("cohort_tests"))
 
+    @cached_property
+    def score_correlations(self) -> DataFrame:
+        """Pearson r of the correlation features with the score, ranked (written; 21 rows).
+
+        The ranked table and the top-feature matrix both read it.
+        """
+        return write_table(target_correlations(self.scored, P.CORRELATION_FEATURES, "score"),
+                           self.path("score_correlations"))
+
     # ---- model -------------------------------------------------------------------------
     @cached_property
     def feature_matrix(self) -> DataFrame:
