@@ -60,8 +60,7 @@ def enriched_launch_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_document(study: LaunchStudy, top_features: int = 5) -> DataFrame:
     """One row of nested figures: dataset, readiness-model metrics, top-cohort findings."""
-    from launchlens.plans.modeling import model_cross_validation
-    spark, d = study.spark, study.data_dir
+    from launchlens.plans.modeling import cross_validation_table
     a, scored = study.analysis, study.scored
     top, rest = F.col("is_top10"), ~F.col("is_top10")
     dataset = a.agg(
@@ -70,7 +69,7 @@ def summary_document(study: LaunchStudy, top_features: int = 5) -> DataFrame:
         F.concat(F.date_format(F.min("release_date"), "yyyy-MM-dd"), F.lit(" to "),
                  F.date_format(F.max("release_date"), "yyyy-MM-dd")).alias("date_range"))
     thr = study.threshold
-    cv = model_cross_validation(spark, d).agg(
+    cv = cross_validation_table(study).agg(
         F.first("r2_mean").alias("r2_mean"), F.first("r2_std").alias("r2_std"),
         F.first("mae_mean").alias("mae_mean"), F.first("mae_std").alias("mae_std"))
     imp = (study.importances.where(F.col("rank") <= top_features)
