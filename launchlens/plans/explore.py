@@ -203,6 +203,36 @@ def wishlist_decile_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("decile"))
 
 
+def demo_conversion_top_rate(spark: SparkSession, data_dir: str, q: int = 5) -> DataFrame:
+    """Top-cohort rate and mean score per quintile of demo conversion, for launches with a demo.
+
+    Asks whether a demo that turns more of its players into wishlists goes with
+    a better launch.  Quintiles use interpolated quantile edges, right-closed
+    with the minimum in the first, so equal rates share a quintile; repeated
+    edges raise instead of returning empty quintiles.
+    """
+    rows = LaunchStudy.open(spark, data_dir).scored.where(
+        F.coalesce(F.col("has_demo"), F.lit(False)) & F.col("demo_conversion_rate").isNotNull())
+    edges = quantile_edges(rows, "demo_conversion_rate", q, method="auto").cache()
+    try:
+        assert_distinct_edges(edges)
+        edge_list = edges.collect()[0]["edges"]
+    finally:
+        edges.unpersist()
+    lit_edges = F.array(*[F.lit(float(e)) for e in edge_list])
+    binned = rows.withColumn("quintile", edges_bin_index("demo_conversion_rate", lit_edges))
+    per = binned.groupBy("quintile").agg(
+        F.count(F.lit(1)).alias("n"), F.min("demo_conversion_rate").alias("min_conversion"),
+        F.max("demo_conversion_rate").alias("max_conversion"), F.avg("score").alias("mean_score"),
+        (F.avg(F.col("is_top10").cast("double")) * 100).alias("top_rate_pct"))
+    domain = spark.range(1, q + 1).select(F.col("id").cast("int").alias("quintile"))
+    return (domain.join(per, "quintile", "left")
+            .select("quintile", F.concat(F.lit("Q"), F.col("quintile").cast("string")).alias("label"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("n"), "min_conversion", "max_conversion",
+                    "mean_score", "top_rate_pct", (F.col("top_rate_pct") > 10).alias("above_baseline"))
+            .orderBy("quintile"))
+
+
 def score_wishlist_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Count grid of score against log10 wishlists with the top-cohort share per cell."""
     rows = _log_wishlists(LaunchStudy.open(spark, data_dir).scored)

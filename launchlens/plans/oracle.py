@@ -511,6 +511,18 @@ long AS (
   UNION ALL SELECT cohort, 'refund_rate', 15.0 * (1.0 - refund_rate::DOUBLE) FROM c)
 SELECT cohort, component, avg(points) AS mean_points, count(*) AS n FROM long GROUP BY 1, 2""")
 
+DEMO_CONVERSION_TOP_RATE = _with(STUDY_CTE, """
+, dv AS (SELECT game_id, demo_conversion_rate, score, is_top10 FROM scored
+         WHERE coalesce(has_demo, false) AND demo_conversion_rate IS NOT NULL),
+edges AS (SELECT quantile_cont(demo_conversion_rate, [0.2, 0.4, 0.6, 0.8]) AS inner_edges FROM dv),
+d AS (SELECT dv.*, 1 + len(list_filter(inner_edges, lambda e: e < demo_conversion_rate)) AS quintile
+      FROM dv, edges)
+SELECT CAST(t.quintile AS INTEGER) AS quintile, 'Q' || t.quintile AS label, count(d.game_id) AS n,
+       min(d.demo_conversion_rate) AS min_conversion, max(d.demo_conversion_rate) AS max_conversion,
+       avg(d.score) AS mean_score, 100.0 * avg(d.is_top10::DOUBLE) AS top_rate_pct,
+       100.0 * avg(d.is_top10::DOUBLE) > 10 AS above_baseline
+FROM range(1, 6) t(quintile) LEFT JOIN d ON d.quintile = t.quintile GROUP BY t.quintile""")
+
 STUDIO_NAME_COLLISIONS = """
 WITH sl AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY studio_id ORDER BY updated_at DESC) AS rn
@@ -667,6 +679,7 @@ ORACLE_SQL = {
     "trend_residual_histogram": TREND_RESIDUAL_HISTOGRAM,
     "checklist_pass_rates": CHECKLIST_PASS_RATES,
     "score_component_contributions": SCORE_COMPONENT_CONTRIBUTIONS,
+    "demo_conversion_top_rate": DEMO_CONVERSION_TOP_RATE,
     "discount_depth_score_stats": DISCOUNT_DEPTH_SCORE_STATS,
     "studio_name_collisions": STUDIO_NAME_COLLISIONS,
     "readiness_checklist": READINESS_CHECKLIST,

@@ -32,7 +32,9 @@ def _jobs():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
+                    p.default is not inspect.Parameter.empty for p in params[2:]):
                 out[name] = fn
     return out
 
