@@ -225,3 +225,17 @@ def test_lookup_join_splits_hot_keys(spark):
     plain = sorted(map(tuple, facts.join(dim, "k", "left").select("fid", "k", "name").collect()))
     split = lookup_join(facts, dim, "k", "left", max_broadcast_rows=2, hot_key_rows=50)
     assert sorted(map(tuple, split.select("fid", "k", "name").collect())) == plain
+
+
+def test_broadcast_check_measures_bytes(spark):
+    from launchlens.operators.joins import fits_broadcast, lookup_join
+    dim = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "k long, name string")
+    # 50 rows of 8 + 1,000 bytes each: 50,400 bytes.
+    assert fits_broadcast(dim, max_rows=100, max_bytes=60_000)
+    assert not fits_broadcast(dim, max_rows=100, max_bytes=40_000)
+    assert not fits_broadcast(dim, max_rows=10, max_bytes=10**9)
+    facts = spark.createDataFrame([(i % 50, i) for i in range(500)], "k long, v long")
+    joined = lookup_join(facts, dim, "k", "left", max_broadcast_rows=100, max_broadcast_bytes=40_000)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
+    assert joined.count() == 500 and joined.where("name IS NULL").count() == 0
