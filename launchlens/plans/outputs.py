@@ -168,12 +168,21 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     Result tables go to ``out_dir/<name>`` as Parquet, the summary document as
     JSON and the enriched table as CSV.  Returns one row per written output.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     s = LaunchStudy.open(spark, data_dir)
-    written = []
-    for name, fn in study_result_tables().items():
+    # Build every shared study table once, in this thread, before the result
+    # tables (which only read them) are written as concurrent Spark jobs.
+    s.prepare_all()
+
+    def write(item):
+        name, fn = item
         path = f"{out_dir}/{name}"
         fn(spark, data_dir).write.mode("overwrite").parquet(path)
-        written.append((name, "parquet", path))
+        return (name, "parquet", path)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        written = list(pool.map(write, study_result_tables().items()))
     doc_path = f"{out_dir}/summary_document"
     summary_document(s).coalesce(1).write.mode("overwrite").json(doc_path)
     written.append(("summary_document", "json", doc_path))

@@ -69,6 +69,17 @@ class LaunchStudy:
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def prepare_all(self) -> None:
+        """Build every written table and the model now, one after another.
+
+        Afterwards result tables only read finished tables, so they can be
+        computed from several threads at once.
+        """
+        for name in ("quarantine", "clean", "studio_latest", "genre_codes", "threshold", "analysis",
+                     "scored", "feature_matrix", "folds", "model", "predictions", "oof_predictions",
+                     "importances", "cohort_tests", "score_correlations"):
+            getattr(self, name)
+
     # ---- feeds -------------------------------------------------------------------------
     @cached_property
     def raw(self) -> DataFrame:
