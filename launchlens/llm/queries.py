@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchlens.llm.chat_format import chat_texts
 from launchlens.llm.decontamination import find_passages
+from launchlens.llm.exact_dedup import exact_duplicates, normalised
+from launchlens.llm.sharding import assign_shards
+from launchlens.llm.url_filter import Rule, judge_urls
 from launchlens.sources.feeds import table_path
 
+URL_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
+SHARDS = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -22,3 +30,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those with the same text but for white space."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = documents.withColumn("text_sha256", F.sha2(normalised(F.col("text")), 256))
+    found = exact_duplicates(documents)
+    return found.select("document.doc_id", "keep_id", "group_size", "kept", "document.text_sha256")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversations that no longer log begins with, as training texts."""
+    return chat_texts(read_table(spark, data_dir, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page, by written rules or by the standing of its host."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page.page_id", "host", "path", "rule", "verdict", "bad_share",
+                                               "bad_share_low")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document in a reproducible shuffle into shards of equal row counts."""
+    places = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    return places.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
