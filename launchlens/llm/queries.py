@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from launchlens.llm.chat_format import chat_texts
 from launchlens.llm.decontamination import find_passages
 from launchlens.llm.exact_dedup import exact_duplicates, normalised
+from launchlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from launchlens.llm.sharding import assign_shards
 from launchlens.llm.url_filter import Rule, judge_urls
+from launchlens.llm.warc import archive_folder, read_archives, write_archives
 from launchlens.sources.feeds import table_path
 
 URL_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
@@ -57,3 +59,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     places = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
     return places.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written into WARC archives and read back from them, repeated payloads as revisits."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), archive_folder(spark))
+    page = lambda c: F.regexp_extract(c, "([0-9-]+)$", 1).cast("long")
+    return read_archives(archives, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "intact")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers, and words that give them away."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), with_text=False)
+    counts = [F.size(F.array_remove("spans.kind", kind)) for kind in PATTERNS]
+    counts = [(F.size("spans") - rest).cast("long").alias(f"n_{kind}") for kind, rest in zip(PATTERNS, counts)]
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("document.doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
