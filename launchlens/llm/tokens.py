@@ -54,6 +54,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z folded to a-z."""
+    return _LOWER[data]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the offset of each text; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
