@@ -90,9 +90,18 @@ def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
     return table
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each slice ``data[start:end]``, from running sums of byte values times powers."""
+    size = len(data)
+    values = _BYTE_VALUES[data]
+    values *= _power_table("up", _FACTOR, size)[:size]
+    total = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum(values, out=total[1:])
+    return mix((total[ends] - total[starts]) * _power_table("down", _FACTOR_INVERSE, size)[starts])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lower: bool = True) -> Words:
     """Hash the words of texts laid end to end in ``data``; ``lower`` folds A-Z."""
-    size = len(data)
     inside = in_word[data]
     start, end = inside.copy(), inside.copy()
     start[1:] &= ~inside[:-1]
@@ -102,12 +111,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lowe
     start[first], end[last] = inside[first], inside[last]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
 
-    values = _BYTE_VALUES[_LOWER[data] if lower else data]
-    values *= _power_table("up", _FACTOR, size)[:size]
-    total = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(values, out=total[1:])
-    hashes = (total[ends] - total[starts]) * _power_table("down", _FACTOR_INVERSE, size)[starts]
-    return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends)
+    hashes = slice_hashes(_LOWER[data] if lower else data, starts, ends)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
 
 def text_words(column: pa.Array, in_word: np.ndarray, lower: bool = True,
