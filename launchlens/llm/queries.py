@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from launchlens.llm.chat_format import chat_texts
 from launchlens.llm.decontamination import find_passages
 from launchlens.llm.exact_dedup import exact_duplicates, normalised
 from launchlens.llm.personal_data import PATTERNS, find_personal_data, span_list
+from launchlens.llm.sentence_pieces import encode_pieces
 from launchlens.llm.sharding import assign_shards
+from launchlens.llm.similar_texts import similar_groups
+from launchlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from launchlens.llm.url_filter import Rule, judge_urls
 from launchlens.llm.warc import archive_folder, read_archives, write_archives
 from launchlens.sources.feeds import table_path
@@ -23,6 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def piece_vocabulary() -> str:
+    """The public 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def held_out():
+    """Documents kept back from training, a fifth of all by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Toxicity learned from all labelled documents of the folder but those held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat ten or more consecutive words of a benchmark item, and which items."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -78,3 +99,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("document.doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among those whose five-word shingles are similar from 3/4 on."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as piece ids, with a check that they decode to its text."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), piece_vocabulary())
+    return encoded.select("document.doc_id", F.size("pieces").alias("n_pieces"), "lossless", "pieces")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document with the passages that speak for it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, toxicity_model(spark, data_dir), with_text=False)
+    return scored.select("document.doc_id", "score", "passages").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "passages")
