@@ -180,7 +180,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_pairs(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of classes of equal sets whose Jaccard similarity is 3/4 or more."""
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = int(total * 6 // (24 << 20)) + 1
+    buckets = int(total * 6 // (8 << 20)) + 1
     found = written(texts.select("text").mapInArrow(_signed(buckets), "bucket int, packed binary, members binary")
                     .groupBy("bucket").applyInArrow(_candidates, _PAIRS), "shared-parts")
     shared = found.where("a <> b").groupBy("a", "b", "band").agg(
