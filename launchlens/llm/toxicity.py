@@ -183,13 +183,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_
               .mapInArrow(_alike, f"id {id_type}, label int, alike long")
               .groupBy("alike").agg(F.min_by(F.struct("id", "label"), order).alias("one"))
               .select("one.id", "one.label", (F.col("alike") % FOLDS).alias("fold")))
-    sample = F.broadcast(documents.sparkSession.createDataFrame(sample.toPandas(), sample.schema))
+    sample = F.broadcast(documents.sparkSession.createDataFrame(sample.toArrow()))
     part = F.coalesce(1 + 2 * F.col("fold") + F.col("label"), F.lit(0)).cast("int")
     rows = (texts.join(sample, "id", "left").select("text", part.alias("part"))
             .mapInArrow(_word_counts, "part int, cell int, n long")
-            .groupBy("part", "cell").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("part", "cell").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros((1 + 2 * FOLDS, CELLS))
-    counts[rows["part"], rows["cell"]] = rows["n"]
+    counts[rows["part"].to_numpy(), rows["cell"].to_numpy()] = rows["n"].to_numpy()
     corpus, by_fold = counts[0], counts[1:].reshape(FOLDS, 2, CELLS)
 
     def model(own: np.ndarray) -> ToxicityModel:
@@ -216,7 +216,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_
                                              names=["label", "n_words", "sums"])
 
     seen = (texts.join(sample, "id").select("text", F.col("fold").cast("int").alias("fold"), "label")
-            .mapInArrow(sums, "label int, n_words long, sums array<double>").where("n_words > 0").toPandas())
+            .mapInArrow(sums, "label int, n_words long, sums array<double>").where("n_words > 0").toArrow().to_pandas())
     clean = seen[seen["label"] == 0]
     chance = np.concatenate([np.zeros(0), *clean["sums"]])
     # Half of all chance passages lie above the median m, so K n exp(-m) = half their number.
