@@ -31,14 +31,13 @@ def safe_div(num, den) -> Column:
 
 
 def ratio_or_inf(num, den) -> Column:
-    """``num / den`` with +inf (or -inf) for a zero denominator, NaN for 0/0."""
+    """``num / den`` with +inf for a zero denominator, -inf if ``num`` is negative."""
     n, d = _col(num).cast("double"), _col(den).cast("double")
     return (
         F.when(d.isNull() | n.isNull(), F.lit(None).cast("double"))
         .when(d != 0, n / F.when(d != 0, d))
-        .when(n > 0, F.lit(float("inf")))
         .when(n < 0, F.lit(float("-inf")))
-        .otherwise(F.lit(float("nan")))
+        .otherwise(F.lit(float("inf")))
     )
 
 

@@ -18,10 +18,14 @@ def parse_tag_list(c) -> Column:
     """
     text = F.col(c) if isinstance(c, str) else c
     tokens = F.split(F.coalesce(text, F.lit("")), r"\|")
-    trimmed = F.transform(tokens, lambda t: F.trim(t))
+    trimmed = F.transform(tokens, lambda t: F.regexp_replace(t, OUTER_SPACE, ""))
     return F.array_distinct(F.filter(trimmed, lambda t: t != F.lit("")))
 
 
+#: White space of any kind, no-break spaces included, around a text.
+OUTER_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
+
+
 def join_tag_list(c) -> Column:
     """Inverse of :func:`parse_tag_list` for writing text formats."""
     arr = F.col(c) if isinstance(c, str) else c

@@ -15,40 +15,38 @@ from pyspark.sql import functions as F
 
 from launchlens.operators.latest import latest_per_key
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
+from launchlens.sources.files import exists
 
 BUCKET_COL = "_bucket"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, staging_path: str,
                   key: str = "game_id", order_col: str = "ingested_at", n_buckets: int = 64) -> None:
     """Merge raw revisions ``batch`` into the latest-revision table at ``table_path``.
 
-    ``staging_path`` must be a fresh folder: the merged buckets are written
-    there first because Spark cannot overwrite partitions it is reading.
+    ``staging_path`` belongs to this batch alone: the merged buckets are written
+    there first because Spark cannot overwrite partitions it is reading.  If an
+    earlier attempt was stopped while it replaced buckets, its complete staged
+    copy is put in place again instead of merging with a table that may lack
+    some of them.  A batch may be empty.
     """
     checked = with_reject_reason(batch).withColumn(
         BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int"))
     incoming = latest_per_key(checked, key, order_col)
-    if _table_exists(spark, table_path):
-        buckets = [r[BUCKET_COL] for r in incoming.select(BUCKET_COL).distinct().collect()]
-        current = spark.read.parquet(table_path).where(F.col(BUCKET_COL).isin(buckets))
-        merged = latest_per_key(current.unionByName(incoming), key, order_col)
-    else:
-        merged = incoming
-    # One task per bucket writes it, so a merge adds one file per touched bucket
-    # instead of one per (task, bucket); size n_buckets so a bucket stays near a
-    # gigabyte as the table grows.
-    (merged.repartition(n_buckets, BUCKET_COL)
-     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path))
-    (spark.read.parquet(staging_path).write.mode("overwrite")
+    if not exists(spark, f"{staging_path}/_SUCCESS"):
+        if exists(spark, table_path):
+            buckets = [r[BUCKET_COL] for r in incoming.select(BUCKET_COL).distinct().collect()]
+            current = (spark.read.schema(incoming.schema).parquet(table_path)
+                       .where(F.col(BUCKET_COL).isin(buckets)))
+            merged = latest_per_key(current.unionByName(incoming), key, order_col)
+        else:
+            merged = incoming
+        # One task per bucket writes it, so a merge adds one file per touched bucket
+        # instead of one per (task, bucket); size n_buckets so a bucket stays near a
+        # gigabyte as the table grows.
+        (merged.repartition(n_buckets, BUCKET_COL)
+         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path))
+    (spark.read.schema(incoming.schema).parquet(staging_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table_path))
 
 

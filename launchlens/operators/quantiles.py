@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from launchlens.operators.ranks import with_running_count
 
-# Distinct values one exact-percentile buffer may hold (about 16 bytes each).
-MAX_PERCENTILE_VALUES = 1_000_000
-
 
 def value_counts_of(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct (by, value) with their row counts; NULL values dropped.
@@ -33,15 +30,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     holds the distinct values of one group, which suits bounded domains such
     as a two-decimal score.  ``method="ranks"`` never holds a group's values
     in one place: it ranks distinct values with distributed running counts
-    and picks the two values around each position.  ``method="auto"`` counts
-    distinct (group, value) pairs up to ``MAX_PERCENTILE_VALUES`` and uses the
-    percentile buffer only below that bound.
+    and picks the two values around each position, which suits counts and prices without a fixed domain.
     """
     by = list(by)
     counts = value_counts_of(df, value, by)
-    if method == "auto":
-        small = counts.limit(MAX_PERCENTILE_VALUES + 1).count() <= MAX_PERCENTILE_VALUES
-        method = "percentile" if small else "ranks"
     if method == "percentile":
         # One array-valued percentile, so each group's values are buffered once.
         qs = F.percentile(F.col("_v").cast("double"), [float(p) for p in probs], F.col("_c"))

@@ -32,6 +32,13 @@ def _bucket_edges(df: DataFrame, by: Sequence[str], bucket_on: str, n_buckets: i
     return df.sparkSession.createDataFrame(data, schema)
 
 
+def _null_safe_join(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join with a broadcast table, where NULL groups match each other too."""
+    small = small.select([F.col(c).alias(f"_on_{c}" if c in keys else c) for c in small.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in keys]
+    return rows.join(F.broadcast(small), same, "left").drop(*[f"_on_{c}" for c in keys])
+
+
 def with_running_count(df: DataFrame, by: Sequence[str], order_cols: Sequence[str],
                        count_col: str | None = None, bucket_on: str | None = None,
                        n_buckets: int = DEFAULT_BUCKETS, out: str = "cum_through") -> DataFrame:
@@ -46,7 +53,7 @@ def with_running_count(df: DataFrame, by: Sequence[str], order_cols: Sequence[st
     weight = F.col(count_col) if count_col else F.lit(1)
     edges = _bucket_edges(df, by, bucket_on, n_buckets)
     key = F.col(bucket_on).cast("double")
-    joined = (df.join(F.broadcast(edges), on=by, how="left") if by
+    joined = (_null_safe_join(df, edges, by) if by
               else df.crossJoin(F.broadcast(edges)))
     bucketed = joined.withColumn(
         "_bucket", F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast("array<double>")),
@@ -61,6 +68,6 @@ def with_running_count(df: DataFrame, by: Sequence[str], order_cols: Sequence[st
     w_in = (Window.partitionBy(*by, "_bucket").orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, 0))
     return (bucketed.withColumn("_cum_in", F.sum(weight).over(w_in))
-            .join(F.broadcast(offsets), on=[*by, "_bucket"], how="left")
+            .transform(lambda rows: _null_safe_join(rows, offsets, [*by, "_bucket"]))
             .withColumn(out, (F.col("_offset") + F.col("_cum_in")).cast("long"))
             .drop("_offset", "_cum_in", "_bucket"))

@@ -11,6 +11,7 @@ from launchlens.operators.bins import edges_bin_index
 from launchlens.operators.cohorts import rate_by_bin
 from launchlens.operators.distributions import (box_stats, density_histogram, describe_numeric,
                                                 equal_width_bin, histogram, range_of)
+from launchlens.operators.score import composite_score
 from launchlens.operators.quantiles import assert_distinct_edges, exact_quantiles, quantile_edges
 from launchlens.plans.study import LaunchStudy
 from launchlens.sources.feeds import CLEAN_LAUNCH_SCHEMA
@@ -27,7 +28,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("score").alias("mean_score"),
         (F.avg(F.coalesce(F.col("is_f2p"), F.lit(False)).cast("double")) * 100).alias("pct_free"),
         (F.avg(F.col("has_early_access").cast("double")) * 100).alias("pct_early_access"))
-    med = exact_quantiles(a, "price_usd", [0.5], ["median_price"], method="auto")
+    med = exact_quantiles(a, "price_usd", [0.5], ["median_price"], method="ranks")
     return base.crossJoin(med).select(
         "n_rows", F.lit(len(CLEAN_LAUNCH_SCHEMA.fields)).cast("int").alias("n_columns"),
         "n_studios", "first_release", "last_release", "mean_score",
@@ -49,7 +50,8 @@ def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile from a bounded-memory quantile sketch."""
-    scored = LaunchStudy.open(spark, data_dir).scored
+    # Scored from the clean table: the analysis table's top flag needs exact quantiles first.
+    scored = LaunchStudy.open(spark, data_dir).clean.select(composite_score().alias("score")).where("score IS NOT NULL")
     q = F.percentile_approx("score", [0.5, 0.9], 10_000)
     return scored.agg(F.count(F.lit(1)).alias("n_scored"), q.alias("_q")).select(
         "n_scored", F.col("_q")[0].cast("double").alias("median"),
@@ -171,7 +173,7 @@ def price_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _wishlist_decile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = LaunchStudy.open(spark, data_dir).scored.where(F.col("wishlists").isNotNull())
-    edges = quantile_edges(rows, "wishlists", 10, method="auto").cache()
+    edges = quantile_edges(rows, "wishlists", 10, method="ranks").cache()
     try:
         assert_distinct_edges(edges)
         edge_list = edges.collect()[0]["edges"]
@@ -213,7 +215,7 @@ def demo_conversion_top_rate(spark: SparkSession, data_dir: str, q: int = 5) ->
     """
     rows = LaunchStudy.open(spark, data_dir).scored.where(
         F.coalesce(F.col("has_demo"), F.lit(False)) & F.col("demo_conversion_rate").isNotNull())
-    edges = quantile_edges(rows, "demo_conversion_rate", q, method="auto").cache()
+    edges = quantile_edges(rows, "demo_conversion_rate", q, method="ranks").cache()
     try:
         assert_distinct_edges(edges)
         edge_list = edges.collect()[0]["edges"]

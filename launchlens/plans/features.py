@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens.functions.tags import tag_slug
 from launchlens.plans.study import LaunchStudy
 
-# A wide multi-hot table with more columns than this is refused; pass a vocabulary.
-MAX_MULTI_HOT_COLUMNS = 2048
-
 
 def launch_outcome_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0-100 composite outcome score of every clean launch (NULL if a metric is missing)."""
@@ -36,27 +36,24 @@ def launch_tag_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_hot_columns(vocabulary: list[str]) -> list[tuple[str, str]]:
-    """(tag, column name) pairs; slugs that collide get a numeric suffix in tag order."""
-    seen: dict[str, int] = {}
-    out = []
-    for tag in sorted(vocabulary):
-        base = "tag_" + tag_slug(tag)
-        seen[base] = seen.get(base, 0) + 1
-        out.append((tag, base if seen[base] == 1 else f"{base}_{seen[base]}"))
-    return out
+    """(tag, column name) pairs, each name used once.
+
+    A tag whose slug another tag shares gets a checksum of its own spelling, so
+    its name does not depend on which other tags are in use.
+    """
+    slugs = Counter(tag_slug(tag) for tag in vocabulary)
+    return [(tag, f"tag_{tag_slug(tag)}" if slugs[tag_slug(tag)] == 1
+             else f"tag_{tag_slug(tag)}_{zlib.crc32(tag.encode()):08x}") for tag in sorted(vocabulary)]
 
 
 def tag_multi_hot_table(clean: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
     """One 0/1 column per tag (whole, case-sensitive match) beside game_id.
 
-    Without a vocabulary the distinct tags of the table are used; their
-    number is checked against ``MAX_MULTI_HOT_COLUMNS`` before collecting.
+    Without a vocabulary the distinct tags of the table are used, however many
+    there are; they come to the driver because they name the result's columns.
     """
     if vocabulary is None:
-        distinct = clean.select(F.explode("tags").alias("tag")).distinct()
-        if distinct.limit(MAX_MULTI_HOT_COLUMNS + 1).count() > MAX_MULTI_HOT_COLUMNS:
-            raise ValueError("too many distinct tags for a wide table; pass a vocabulary")
-        vocabulary = [r["tag"] for r in distinct.collect()]
+        vocabulary = [r["tag"] for r in clean.select(F.explode("tags").alias("tag")).distinct().collect()]
     cols = [F.array_contains("tags", tag).cast("int").alias(name)
             for tag, name in multi_hot_columns(vocabulary)]
     return clean.select("game_id", *cols)

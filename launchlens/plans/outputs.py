@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from launchlens.functions.numeric import round_half_even
 from launchlens.plans.study import LaunchStudy
+from launchlens.session import new_work_dir
 from launchlens.sources.csv import read_csv, write_csv
 from launchlens.sources.feeds import CLEAN_LAUNCH_SCHEMA
 
@@ -35,7 +36,7 @@ def csv_roundtrip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
 def launch_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean launch table written as CSV and read back with its declared schema."""
     s = LaunchStudy.open(spark, data_dir)
-    back = csv_roundtrip(s.clean, s.path("clean_csv"), CLEAN_LAUNCH_SCHEMA)
+    back = csv_roundtrip(s.clean, new_work_dir(spark, "clean-csv"), CLEAN_LAUNCH_SCHEMA)
     return back.select(*ROUNDTRIP_COLUMNS)
 
 
@@ -195,7 +196,6 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 def launch_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study written to a fresh output folder; one row per output with its row count."""
-    from launchlens.session import new_work_dir
     out_dir = new_work_dir(spark, "study-output")
     listing = run_study(spark, data_dir, out_dir).collect()
     counts = []

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.session import new_work_dir
-from launchlens.sources.feeds import LAUNCH_TABLE
+from launchlens.sources.feeds import LAUNCH_TABLE, table_path
+from launchlens.sources.files import fingerprint
 from launchlens.streaming.hourly import HourlyIngestJob
-from launchlens.streaming.latest import LatestStreamJob, read_feed_stream
+from launchlens.streaming.latest import LatestStreamJob, read_launch_stream
 
 
 _RUNS: dict = {}
@@ -24,11 +23,10 @@ def run_latest_stream(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     if root is not None:
         job = LatestStreamJob(spark, root)
-        job.run_available(read_feed_stream(spark, data_dir, f"{LAUNCH_TABLE}.parquet"))
+        job.run_available(read_launch_stream(spark, data_dir))
         return job
-    feed = os.path.join(data_dir, f"{LAUNCH_TABLE}.parquet")
-    stamp = os.path.getmtime(feed) if os.path.exists(feed) else None
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp)
+    stamp = fingerprint(spark, table_path(data_dir, LAUNCH_TABLE))
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
     job = _RUNS.get(key)
     if job is None:
         job = run_latest_stream(spark, data_dir, new_work_dir(spark, "launch-stream"))
@@ -56,5 +54,5 @@ def stream_cohort_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct games per hour of arrival over the feed read as a stream."""
     job = HourlyIngestJob(spark, new_work_dir(spark, "ingest-hourly"))
-    job.run_available(read_feed_stream(spark, data_dir, f"{LAUNCH_TABLE}.parquet"))
+    job.run_available(read_launch_stream(spark, data_dir))
     return job.hourly()

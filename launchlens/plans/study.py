@@ -12,7 +12,6 @@ from the raw feed.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +31,8 @@ from launchlens.operators.score import composite_score, rate_per_period
 from launchlens.operators.stats import rank_sum_test, target_correlations
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.session import new_work_dir
-from launchlens.sources.feeds import read_launches, read_studios, read_tag_catalog
+from launchlens.sources.feeds import table_path, read_launches, read_studios, read_tag_catalog
+from launchlens.sources.files import fingerprint
 
 _OPEN: dict = {}
 
@@ -56,11 +56,9 @@ class LaunchStudy:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "LaunchStudy":
         """Shared study for a session and input folder, rebuilt when an input file changes."""
-        stamp = []
-        for name in ("game_launches", "studios", "tag_catalog"):
-            p = os.path.join(data_dir, f"{name}.parquet")
-            stamp.append(os.path.getmtime(p) if os.path.exists(p) else None)
-        key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(stamp))
+        stamp = tuple(fingerprint(spark, table_path(data_dir, name))
+                      for name in ("game_launches", "studios", "tag_catalog"))
+        key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
         study = _OPEN.get(key)
         if study is None:
             study = _OPEN[key] = cls(spark, data_dir)

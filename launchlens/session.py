@@ -8,7 +8,6 @@ no such setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,9 +64,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str = "run") -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
+    """A fresh, uniquely named folder under the checkpoint root; whoever writes there first makes it."""
     root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/launchlens/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return root.rstrip("/") + f"/launchlens/{label}-{uuid.uuid4().hex[:12]}"

@@ -30,7 +30,8 @@ from launchlens.functions.dates import strict_iso_date
 from launchlens.operators.merge import BUCKET_COL, upsert_latest
 from launchlens.operators.score import composite_score
 from launchlens.operators.validate import build_clean_from_latest
-from launchlens.sources.feeds import LAUNCH_TABLE, RAW_LAUNCH_SCHEMA
+from launchlens.sources.feeds import LAUNCH_TABLE, RAW_LAUNCH_SCHEMA, table_path
+from launchlens.sources.files import is_folder
 from launchlens.streaming.tables import read_batches, remove_own_folder
 
 TABLE_SCHEMA = T.StructType(RAW_LAUNCH_SCHEMA.fields + [T.StructField("reason", T.StringType()),
@@ -56,6 +57,14 @@ def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str = f"{L
     return reader.parquet(source_dir)
 
 
+def read_launch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The launch feed of a data folder as a stream, whether it is one file or a folder of part files."""
+    feed = table_path(data_dir, LAUNCH_TABLE)
+    if is_folder(spark, feed):
+        return read_feed_stream(spark, feed, "*")
+    return read_feed_stream(spark, data_dir)
+
+
 def bucket_daily_counts(merged: DataFrame) -> DataFrame:
     """Clean games and paid games per (bucket, release day) of latest-revision rows.
 
@@ -131,7 +140,7 @@ class LatestStreamJob:
         staging = f"{self.staging_root}/batch_id={batch_id}"
         # The merged rows of the touched buckets stay in staging until the counts are rebuilt.
         upsert_latest(spark, self.table_root, batch, staging, n_buckets=self.n_buckets)
-        merged = spark.read.parquet(staging)
+        merged = spark.read.schema(TABLE_SCHEMA).parquet(staging)
         _replace_buckets(bucket_daily_counts(merged), self.daily_root)
         _replace_buckets(bucket_score_counts(merged), self.score_root)
         counts = spark.read.schema(SCORE_COUNT_SCHEMA).parquet(self.score_root)

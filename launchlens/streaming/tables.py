@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from launchlens.sources.files import exists
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
@@ -21,10 +23,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All Parquet data under ``root`` (empty with ``schema`` when nothing was written yet)."""
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except Exception:
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
