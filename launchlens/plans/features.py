@@ -38,8 +38,8 @@ def launch_tag_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_hot_columns(vocabulary: list[str]) -> list[tuple[str, str]]:
     """(tag, column name) pairs, each name used once.
 
-    A tag whose slug another tag shares gets a checksum of its own spelling, so
-    its name does not depend on which other tags are in use.
+    A tag whose slug another tag shares gets a checksum of its own spelling, not
+    a running number that the next new tag would shift.
     """
     slugs = Counter(tag_slug(tag) for tag in vocabulary)
     return [(tag, f"tag_{tag_slug(tag)}" if slugs[tag_slug(tag)] == 1
