@@ -13,7 +13,9 @@ How many parts two similar sets must share at least is known too, which drops al
 other pairs before any sets are compared.  Remaining pairs are compared shingle by shingle.
 Equal sets are one class from the start.  Signatures shared by more than ``MOST_PAIRED``
 classes (many versions of one text) link each class to a common one and to its neighbour
-instead of forming all pairs.
+instead of forming all pairs.  That joins nearly all that belongs together; two classes still
+apart can only be similar if each has enough common signatures, and ``missing_links`` compares
+those classes exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlens.llm import tokens
@@ -30,6 +32,7 @@ from launchlens.llm.components import components
 from launchlens.llm.tables import counted, written
 
 MOST_PAIRED = 10
+SHINGLES_PER_BLOCK = 200_000
 ELEMENTS_PER_PART = 2.2
 _MEMBER = np.dtype([("key", "<i8"), ("size", "<i4"), ("need", "<i4"), ("band", "<i4")])
 _LOCAL_BITS = np.uint64(20)
@@ -110,10 +113,10 @@ def _signed(buckets: int):
     return sign
 
 
-def _candidates(table: pa.Table) -> pa.Table:
+def _candidates(table: pa.Table, most_paired: int) -> pa.Table:
     """Pairs of classes that share signatures of one bucket, with how many.
 
-    A row with ``a = b`` counts the signatures of a class that too many others share.
+    A row with ``a = b`` counts the signatures of a class that more than ``most_paired`` classes share.
     """
     members, entries, at = [], [], 0
     for packed, own in zip(table.column("packed").to_pylist(), table.column("members").to_pylist()):
@@ -135,11 +138,11 @@ def _candidates(table: pa.Table) -> pa.Table:
     place = np.arange(len(signature)) - np.repeat(starts, size)
     crowd = np.repeat(size, size)
     left, right = [], []
-    for step in range(1, MOST_PAIRED):
-        later = np.flatnonzero((place >= step) & (crowd <= MOST_PAIRED))
+    for step in range(1, most_paired):
+        later = np.flatnonzero((place >= step) & (crowd <= most_paired))
         left.append(member[later - step])
         right.append(member[later])
-    crowded = np.flatnonzero(crowd > MOST_PAIRED)
+    crowded = np.flatnonzero(crowd > most_paired)
     inner = crowded[place[crowded] > 0]
     left += [member[crowded], member[inner - place[inner]], member[inner - 1]]
     right += [member[crowded], member[inner], member[inner]]
@@ -177,40 +180,119 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def similar_pairs(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of classes of equal sets whose Jaccard similarity is 3/4 or more."""
+def _contents(texts: DataFrame, sets: DataFrame, keys: DataFrame, label: str) -> DataFrame:
+    """``set_key`` and sorted ``shingles`` of the classes in ``keys``, each read from one of its texts."""
+    ids = written(sets.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "classes")
+    return written(texts.join(counted(ids.select("doc_id").distinct()), "doc_id").select("text")
+                   .mapInArrow(_shingles, "set_key long, shingles binary").dropDuplicates(["set_key"]), label)
+
+
+def similar_pairs(texts: DataFrame, sets: DataFrame, most_paired: int = MOST_PAIRED) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` of classes of equal sets whose Jaccard similarity is 3/4 or more.
+
+    The second table holds each ``set_key`` with so many common signatures that a partner may be missing.
+    """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = int(total * 6 // (8 << 20)) + 1
     found = written(texts.select("text").mapInArrow(_signed(buckets), "bucket int, packed binary, members binary")
-                    .groupBy("bucket").applyInArrow(_candidates, _PAIRS), "shared-parts")
+                    .groupBy("bucket").applyInArrow(lambda table: _candidates(table, most_paired), _PAIRS), "shared-parts")
     shared = found.where("a <> b").groupBy("a", "b", "band").agg(
         F.sum("shared").alias("shared"), F.first("need_a").alias("need_a"), F.first("need_b").alias("need_b"))
-    crowded = written(found.where("a = b").groupBy("a", "band").agg(F.sum("shared").alias("crowded")), "crowded")
+    crowded = written(found.where("a = b").groupBy("a", "band").agg(
+        F.sum("shared").alias("crowded"), F.first("need_a").alias("need")), "crowded")
     of = lambda side: counted(crowded).select(F.col("a").alias(side), "band", F.col("crowded").alias(f"crowded_{side}"))
     enough = lambda side: F.col("shared") + F.coalesce(f"crowded_{side}", F.lit(0)) >= F.col(f"need_{side}")
     pairs = written(shared.join(of("a"), ["a", "band"], "left").join(of("b"), ["b", "band"], "left")
                     .where(enough("a") & enough("b")).select("a", "b").distinct(), "similar-candidates")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    ids = written(sets.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "classes")
-    contents = written(texts.join(counted(ids.select("doc_id").distinct()), "doc_id").select("text")
-                       .mapInArrow(_shingles, "set_key long, shingles binary").dropDuplicates(["set_key"]), "shingles")
+    contents = _contents(texts, sets, keys, "shingles")
     side = lambda name: contents.select(F.col("set_key").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
-            .mapInArrow(_linked, "a long, b long"))
+    links = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
+             .mapInArrow(_linked, "a long, b long"))
+    return links, crowded.where("crowded >= need").select(F.col("a").alias("set_key")).distinct()
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each signature of a class."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            own = batch.slice(first, 1000)
+            found = [(key, number, need, len(shingles) // 8, signatures)
+                     for key, shingles in zip(own.column(0).to_pylist(), own.column(1).to_pylist())
+                     for number, need, signatures in part_signatures(np.frombuffer(shingles, np.uint64))]
+            repeats = [len(signatures) for *_, signatures in found]
+            columns = [pa.array(np.repeat(np.array(c, np.int64), repeats)) for c in list(zip(*found))[:4]]
+            signatures = pa.array(np.concatenate([signatures for *_, signatures in found]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*columns, signatures], names=["set_key", "number", "need", "size", "signature"])
+
+
+def _links_between(table: pa.Table) -> pa.Table:
+    """Links that join different groups among some classes; one is enough for two groups."""
+    keys, sets = table.column("set_key").to_numpy(), [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    _, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
+    size = np.array([len(s) for s in sets])
+    starts = np.cumsum(size) - size
+    distinct, element = np.unique(np.concatenate(sets), return_inverse=True)
+    links = []
+    for k in np.flatnonzero(group != np.bincount(group).argmax()).tolist():
+        own = np.zeros(len(distinct), np.int64)
+        own[element[starts[k]:starts[k] + size[k]]] = 1
+        both = np.add.reduceat(own[element], starts)
+        for other in np.flatnonzero((4 * both >= 3 * (size + size[k] - both)) & (group != group[k])).tolist():
+            if group[other] != group[k]:
+                links.append((keys[k], keys[other]))
+                group[group == group[other]] = group[k]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.ascontiguousarray(a), "b": np.ascontiguousarray(b)})
+
+
+def missing_links(texts: DataFrame, sets: DataFrame, labels: DataFrame, keys: DataFrame) -> DataFrame:
+    """Links between groups in ``labels`` among the classes in ``keys``, all of whose shared signatures are common.
+
+    Only signatures that occur in several groups count.  A class needs a known number of them in
+    common with a partner, so of each class all but that many less one, the rarest first, lead to
+    every partner.  Classes that meet there are compared in blocks of bounded size.
+    """
+    contents = _contents(texts, sets, keys, "common-shingles")
+    parts = contents.mapInArrow(_parts, "set_key long, number long, need long, size long, signature long")
+    parts = written(parts.join(counted(labels), parts["set_key"] == labels["node"], "left").select(
+        "set_key", "number", "need", "size", "signature", F.coalesce("component", "set_key").alias("group")), "common-parts")
+    mixed = parts.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                           F.count("*").alias("n"), F.sum("size").alias("total"))
+    mixed = counted(written(mixed.where("low < high").select(
+        "signature", "n", F.ceil(F.col("total") / SHINGLES_PER_BLOCK).cast("int").alias("blocks")), "mixed-parts"))
+    own = Window.partitionBy("set_key", "number")
+    met = (parts.join(mixed, "signature")
+           .withColumn("found", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("n", "signature")))
+           .where(F.col("place") <= F.col("found") - F.greatest("need", F.lit(1)) + 1))
+    block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
+    met = met.select("signature", "set_key", "group", block.alias("block"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return (met.join(contents, "set_key")
+            .select("signature", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                    "set_key", "group", "shingles")
+            .groupBy("signature", "one", "two").applyInArrow(_links_between, "a long, b long"))
 
 
-def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                   most_paired: int = MOST_PAIRED) -> DataFrame:
     """Group documents that similar five-word shingle sets link, directly or through others.
 
     A-Z is lower-cased and words are cut at white space; a text of fewer than five words is one
     shingle.  Returns ``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id in the
     group) for each document row.  Null texts and texts without words have no shingles and are
     linked with nothing.  Documents need ids of their own; rows that repeat one are each returned.
+    ``most_paired`` changes only how links are found, not which.
     """
     texts = documents.select(documents[text].alias("text"), documents[doc_id].alias("doc_id"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sets = written(texts.mapInArrow(_sets, f"doc_id {id_type}, n_shingles long, set_key long"), "shingle-sets")
-    labels = written(components(similar_pairs(texts, sets)), "labels")
+    links, common = similar_pairs(texts, sets, most_paired)
+    links, common = written(links, "similar-pairs"), written(common, "common-classes")
+    labels = written(components(links), "labels")
+    missing = written(missing_links(texts, sets, labels, common), "missing-links")
+    if not missing.isEmpty():
+        labels = written(components(links.unionByName(missing)), "labels")
     rows = sets.join(counted(labels), sets["set_key"] == labels["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("group"))
     least = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))

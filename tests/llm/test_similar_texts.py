@@ -28,7 +28,8 @@ def roots(nodes, links):
     return {n: find(n) for n in nodes}
 
 
-def test_no_link_is_lost(spark):
+@pytest.mark.parametrize("most_paired", [10, 1])
+def test_no_link_is_lost(spark, most_paired):
     rng = random.Random(11)
     pool = [f"w{i}" for i in range(400)] + ["É", "日本"]
     common = "all rights reserved by the owner of this text as ever"
@@ -46,7 +47,7 @@ def test_no_link_is_lost(spark):
     links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) > 0]
     want = roots(sets, links)
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, a int").repartition(5)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs, most_paired=most_paired).collect()}
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
     assert len(links) > 50
 
@@ -65,6 +66,21 @@ def test_many_versions_of_one_text(spark):
     assert got == {i: 0 if i < 80 or i >= 110 else i for i in range(150)}
 
 
+def test_pairs_among_texts_of_common_phrases(spark):
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(60)) for i in range(14)]
+    texts = []
+    for i in range(60):
+        own = sorted(rng.sample(range(14), 7))
+        for version in "ab":  # the same phrases with other words between them
+            texts.append(" ".join(f"{phrases[p]} {version}{i}x{p}" for p in own))
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a in range(120) for b in range(a) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar_groups(docs, most_paired=2).collect()}
+    assert got == roots(range(120), links) and len(set(got.values())) > 40
+
+
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
