@@ -87,6 +87,11 @@ def tag_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean profile of the top cohort and the rest, with the wishlist multiplier."""
+    return cohort_profile_table(LaunchStudy.open(spark, data_dir))
+
+
+def cohort_profile_table(study: LaunchStudy) -> DataFrame:
+    """The cohort profile of one study."""
     means = {
         "mean_score": "score", "mean_wishlists": "wishlists", "mean_price": "price_usd",
         "mean_prior_titles": "developer_prior_titles", "mean_prior_rating": "developer_avg_prior_rating",
@@ -96,7 +101,7 @@ def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rates = {"demo_rate": "has_demo", "established_rate": "developer_is_established",
              "early_access_rate": "has_early_access"}
-    return C.cohort_profile(LaunchStudy.open(spark, data_dir).scored, "is_top10", means, rates, "wishlists")
+    return C.cohort_profile(study.scored, "is_top10", means, rates, "wishlists")
 
 
 def genre_overrepresentation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

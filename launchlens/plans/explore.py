@@ -19,8 +19,12 @@ from launchlens.sources.feeds import CLEAN_LAUNCH_SCHEMA
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: size, studios, release range, mean and P90 score, median price, shares."""
-    s = LaunchStudy.open(spark, data_dir)
-    a = s.analysis
+    return profile_table(LaunchStudy.open(spark, data_dir))
+
+
+def profile_table(study: LaunchStudy) -> DataFrame:
+    """The dataset profile of one study."""
+    a = study.analysis
     base = a.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("studio_id").alias("n_studios"),
@@ -32,7 +36,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.crossJoin(med).select(
         "n_rows", F.lit(len(CLEAN_LAUNCH_SCHEMA.fields)).cast("int").alias("n_columns"),
         "n_studios", "first_release", "last_release", "mean_score",
-        F.lit(s.threshold).cast("double").alias("p90_score"), "median_price", "pct_free",
+        F.lit(study.threshold).cast("double").alias("p90_score"), "median_price", "pct_free",
         "pct_early_access")
 
 

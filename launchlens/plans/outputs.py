@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from launchlens.functions.numeric import round_half_even
+from launchlens.plans import cleaning, contrast, explore, features, modeling
+from launchlens.plans.contrast import cohort_profile_table
+from launchlens.plans.explore import profile_table
+from launchlens.plans.modeling import cross_validation_table
 from launchlens.plans.study import LaunchStudy
 from launchlens.session import new_work_dir
 from launchlens.sources.csv import read_csv, write_csv
@@ -60,47 +67,20 @@ def enriched_launch_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_document(study: LaunchStudy, top_features: int = 5) -> DataFrame:
-    """One row of nested figures: dataset, readiness-model metrics, top-cohort findings."""
-    from launchlens.plans.modeling import cross_validation_table
-    a, scored = study.analysis, study.scored
-    top, rest = F.col("is_top10"), ~F.col("is_top10")
-    dataset = a.agg(
-        F.count(F.lit(1)).alias("total_games"),
-        F.count_distinct("studio_id").alias("unique_developers"),
-        F.concat(F.date_format(F.min("release_date"), "yyyy-MM-dd"), F.lit(" to "),
-                 F.date_format(F.max("release_date"), "yyyy-MM-dd")).alias("date_range"))
-    thr = study.threshold
-    cv = cross_validation_table(study).agg(
-        F.first("r2_mean").alias("r2_mean"), F.first("r2_std").alias("r2_std"),
-        F.first("mae_mean").alias("mae_mean"), F.first("mae_std").alias("mae_std"))
-    imp = (study.importances.where(F.col("rank") <= top_features)
-           .agg(F.map_from_entries(F.transform(
-               F.array_sort(F.collect_list(F.struct("rank", "feature", "importance"))),
-               lambda e: F.struct(e["feature"], round_half_even(e["importance"], 4))))
-               .alias("top_features")))
-    findings = scored.agg(
-        F.avg(F.when(top, F.col("wishlists"))).alias("_tw"), F.avg(F.when(rest, F.col("wishlists"))).alias("_rw"),
-        F.avg(F.when(top, F.col("developer_avg_prior_rating"))).alias("_tr"),
-        F.avg(F.when(top, F.col("positive_ratio"))).alias("_tp"),
-        F.avg(F.when(top, F.col("developer_is_established").cast("double"))).alias("_te"),
-        F.avg(F.when(top, F.col("has_demo").cast("double"))).alias("_td"))
-    doc = dataset.crossJoin(cv).crossJoin(imp).crossJoin(findings)
-    return doc.select(
-        F.lit("Launch Readiness Study").alias("project"),
-        F.struct("total_games", "unique_developers", "date_range",
-                 round_half_even(F.lit(thr).cast("double"), 1).alias("top_10_threshold")).alias("dataset"),
-        F.struct(F.lit("Gradient-boosted regression trees").alias("algorithm"),
-                 round_half_even("r2_mean", 3).alias("cv_r2_mean"), round_half_even("r2_std", 3).alias("cv_r2_std"),
-                 round_half_even("mae_mean", 2).alias("cv_mae_mean"), round_half_even("mae_std", 2).alias("cv_mae_std"),
-                 F.col("top_features").alias("top_5_features")).alias("model_performance"),
-        F.struct(F.floor("_tw").cast("long").alias("top10_avg_wishlists"),
-                 round_half_even("_tr", 3).alias("top10_avg_prior_rating"),
-                 round_half_even("_tp", 3).alias("top10_positive_ratio"),
-                 round_half_even("_te", 3).alias("top10_established_rate"),
-                 round_half_even("_td", 3).alias("top10_demo_rate"),
-                 F.floor("_rw").cast("long").alias("bottom90_avg_wishlists"),
-                 round_half_even(F.try_divide(F.col("_tw"), F.col("_rw")), 1).alias("wishlist_multiplier")
-                 ).alias("key_findings"))
+    """One row that nests the study's own tables.
+
+    ``dataset`` is the dataset profile, ``validation`` the held-out metrics per fold, ``features`` the
+    most important model features and ``cohorts`` the profiles of the top launches and the rest.
+    """
+    def nested(table: DataFrame, name: str, first: str) -> DataFrame:
+        columns = [first, *(c for c in table.columns if c != first)]
+        return table.agg(F.array_sort(F.collect_list(F.struct(*columns))).alias(name))
+
+    profile = profile_table(study)
+    return (profile.select(F.struct(*profile.columns).alias("dataset"))
+            .crossJoin(nested(cross_validation_table(study), "validation", "fold"))
+            .crossJoin(nested(study.importances.where(F.col("rank") <= top_features), "features", "rank"))
+            .crossJoin(nested(cohort_profile_table(study), "cohorts", "cohort")))
 
 
 def study_summary_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,66 +92,21 @@ def study_summary_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(doc.schema).json(path)
 
 
-def study_result_tables() -> dict:
-    """Every result table of the study by name, as functions of (spark, data_dir)."""
-    from launchlens.plans import cleaning, contrast, explore, features, modeling
-    return {
-        "launch_quarantine": cleaning.launch_quarantine,
-        "studio_latest": studio_latest_table,
-        "orphan_studio_refs": cleaning.orphan_studio_refs,
-        "feed_duplicate_report": cleaning.feed_duplicate_report,
-        "genre_label_codes": features.genre_label_codes,
-        "tag_vocabulary": explore.tag_vocabulary,
-        "dataset_profile": explore.dataset_profile,
-        "numeric_describe": explore.numeric_describe,
-        "score_quantiles": explore.score_quantiles,
-        "genre_value_counts": explore.genre_value_counts,
-        "tier_distribution": explore.tier_distribution,
-        "score_histogram": explore.score_histogram,
-        "paid_price_histogram": explore.paid_price_histogram,
-        "wishlist_log_density": explore.wishlist_log_density,
-        "score_box_by_discount": explore.score_box_by_discount,
-        "score_box_by_studio_type": explore.score_box_by_studio_type,
-        "genre_score_stats": explore.genre_score_stats,
-        "prior_titles_mean_score": explore.prior_titles_mean_score,
-        "price_bracket_score_stats": explore.price_bracket_score_stats,
-        "experience_top_rate": explore.experience_top_rate,
-        "price_top_rate": explore.price_top_rate,
-        "wishlist_decile_top_rate": explore.wishlist_decile_top_rate,
-        "score_wishlist_grid": explore.score_wishlist_grid,
-        "target_correlations": contrast.target_correlations_table,
-        "top_feature_correlation_matrix": contrast.top_feature_correlation_matrix,
-        "rating_score_trend": contrast.rating_score_trend,
-        "trend_line_metrics": contrast.trend_line_metrics,
-        "cohort_comparison": contrast.cohort_comparison,
-        "flag_prevalence_gap": contrast.flag_prevalence_gap,
-        "tag_enrichment": contrast.tag_enrichment,
-        "cohort_profile": contrast.cohort_profile,
-        "genre_overrepresentation": contrast.genre_overrepresentation,
-        "weekday_score_profile": contrast.weekday_score_profile,
-        "discount_score_rank_test": contrast.discount_score_rank_test,
-        "readiness_checklist": features.readiness_checklist,
-        "model_cross_validation": modeling.model_cross_validation,
-        "model_feature_importance": modeling.model_feature_importance,
-        "out_of_fold_predictions": modeling.out_of_fold_predictions,
-        "model_residual_histogram": modeling.model_residual_histogram,
-        "top_launches_by_score": features.top_launches_by_score,
-    }
-
-
-def studio_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LaunchStudy.open(spark, data_dir).studio_latest
-
-
-def run_study(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def study_result_tables() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every result table by name: the public functions of (spark, data_dir) in the study's modules."""
+    return {name: table for module in (cleaning, contrast, explore, features, modeling)
+            for name, table in inspect.getmembers(module, inspect.isfunction)
+            if table.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(table).parameters)[:2] == ["spark", "data_dir"]}
+
+
+def run_study(spark: SparkSession, data_dir: str, out_dir: str, model_params: dict | None = None) -> DataFrame:
     """Run the whole study and write every result table, the summary and the export.
 
     Result tables go to ``out_dir/<name>`` as Parquet, the summary document as
     JSON and the enriched table as CSV.  Returns one row per written output.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    s = LaunchStudy.open(spark, data_dir)
+    s = LaunchStudy.open(spark, data_dir, model_params)
     # Build every shared study table once, in this thread, before the result
     # tables (which only read them) are written as concurrent Spark jobs.
     s.prepare_all()

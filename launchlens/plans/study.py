@@ -54,14 +54,17 @@ class LaunchStudy:
         self.model_params = model_params
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "LaunchStudy":
-        """Shared study for a session and input folder, rebuilt when an input file changes."""
+    def open(cls, spark: SparkSession, data_dir: str, model_params: dict | None = None) -> "LaunchStudy":
+        """Shared study for a session and input folder, rebuilt when an input file changes.
+
+        ``model_params`` starts the shared study anew unless it has them already.
+        """
         stamp = tuple(fingerprint(spark, table_path(data_dir, name))
                       for name in ("game_launches", "studios", "tag_catalog"))
         key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
         study = _OPEN.get(key)
-        if study is None:
-            study = _OPEN[key] = cls(spark, data_dir)
+        if study is None or model_params not in (None, study.model_params):
+            study = _OPEN[key] = cls(spark, data_dir, model_params=model_params)
         return study
 
     def path(self, name: str) -> str:

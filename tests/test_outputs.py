@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchlens.plans.outputs import (EXPORT_EXTRA_SCHEMA, csv_roundtrip, enriched_launch_table,
-                                      summary_document)
+                                      run_study, study_result_tables, summary_document)
+from launchlens.plans.contrast import cohort_profile_table
+from launchlens.plans.explore import profile_table
+from launchlens.plans.modeling import cross_validation_table
 from launchlens.plans.study import LaunchStudy
 from launchlens.sources.feeds import CLEAN_LAUNCH_SCHEMA
 
@@ -21,18 +24,24 @@ def study(spark, data_root):
     return LaunchStudy(spark, os.path.join(data_root, "sf0.001"), model_params=SMALL_MODEL)
 
 
-def test_summary_document_figures(study):
-    doc = summary_document(study).collect()[0]
-    clean = study.clean
-    assert doc["dataset"]["total_games"] == clean.count()
-    assert doc["dataset"]["unique_developers"] == clean.select(F.count_distinct("studio_id")).first()[0]
-    assert doc["dataset"]["top_10_threshold"] == pytest.approx(round(study.threshold, 1))
-    top = doc["model_performance"]["top_5_features"]
-    assert len(top) == 5 and all(0 <= v <= 1 for v in top.values())
-    cv = doc["model_performance"]
-    assert cv["cv_r2_mean"] is not None and cv["cv_mae_mean"] > 0
-    findings = doc["key_findings"]
-    assert findings["top10_avg_wishlists"] >= 0 and findings["wishlist_multiplier"] > 0
+def test_summary_document_holds_the_study_tables(study):
+    doc = summary_document(study).first().asDict(recursive=True)
+    rows = lambda table: [r.asDict() for r in table.collect()]
+    assert [doc["dataset"]] == rows(profile_table(study))
+    assert doc["validation"] == rows(cross_validation_table(study).orderBy("fold"))
+    assert doc["features"] == rows(study.importances.where("rank <= 5").orderBy("rank"))
+    assert doc["cohorts"] == rows(cohort_profile_table(study).orderBy("cohort"))
+
+
+def test_study_run_writes_every_table(spark, data_root, tmp_path):
+    listing = run_study(spark, os.path.join(data_root, "sf0.001"), str(tmp_path), SMALL_MODEL).collect()
+    names = {r["output"] for r in listing}
+    assert {"cohort_rank_tests", "monthly_release_trend", "demo_conversion_top_rate", "tag_multi_hot",
+            "summary_document", "enriched_launches"} <= names == {*study_result_tables(), "summary_document",
+                                                                   "enriched_launches"}
+    for r in listing:
+        if r["format"] == "parquet":
+            assert spark.read.parquet(r["path"]).columns, r["output"]
 
 
 def test_enriched_export_reads_back_equal(study, tmp_path):
