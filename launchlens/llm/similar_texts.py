@@ -32,7 +32,7 @@ from launchlens.llm.components import components
 from launchlens.llm.tables import counted, written
 
 MOST_PAIRED = 10
-SHINGLES_PER_BLOCK = 200_000
+SHINGLES_PER_BLOCK = 500_000
 ELEMENTS_PER_PART = 2.2
 _MEMBER = np.dtype([("key", "<i8"), ("size", "<i4"), ("need", "<i4"), ("band", "<i4")])
 _LOCAL_BITS = np.uint64(20)
@@ -117,6 +117,7 @@ def _candidates(table: pa.Table, most_paired: int) -> pa.Table:
     """Pairs of classes that share signatures of one bucket, with how many.
 
     A row with ``a = b`` counts the signatures of a class that more than ``most_paired`` classes share.
+    Each of those signatures has a row of its own, as ``a`` without ``b``.
     """
     members, entries, at = [], [], 0
     for packed, own in zip(table.column("packed").to_pylist(), table.column("members").to_pylist()):
@@ -158,7 +159,11 @@ def _candidates(table: pa.Table, most_paired: int) -> pa.Table:
     shared = np.add.reduceat(direct, first) if len(first) else direct
     left, right = left[first], right[first]
     columns = [left["key"], right["key"], left["band"], shared, left["need"], right["need"]]
-    return pa.table([pa.array(np.ascontiguousarray(c)) for c in columns], names=[c.split()[0] for c in _PAIRS.split(", ")])
+    names = [c.split()[0] for c in _PAIRS.split(", ")]
+    pairs = pa.table([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+    common = pa.array((signature[starts[size > most_paired]] << _LOCAL_BITS).view(np.int64))
+    common = pa.table([common, *(pa.nulls(len(common), t) for t in pairs.schema.types[1:])], names=names)
+    return pa.concat_tables([pairs, common])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +192,11 @@ def _contents(texts: DataFrame, sets: DataFrame, keys: DataFrame, label: str) ->
                    .mapInArrow(_shingles, "set_key long, shingles binary").dropDuplicates(["set_key"]), label)
 
 
-def similar_pairs(texts: DataFrame, sets: DataFrame, most_paired: int = MOST_PAIRED) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(texts: DataFrame, sets: DataFrame, most_paired: int = MOST_PAIRED) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Pairs ``a``, ``b`` of classes of equal sets whose Jaccard similarity is 3/4 or more.
 
-    The second table holds each ``set_key`` with so many common signatures that a partner may be missing.
+    The second table holds each ``set_key`` with so many common signatures that a partner may be
+    missing, the third those signatures.
     """
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = int(total * 6 // (8 << 20)) + 1
@@ -209,7 +215,8 @@ def similar_pairs(texts: DataFrame, sets: DataFrame, most_paired: int = MOST_PAI
     side = lambda name: contents.select(F.col("set_key").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     links = (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b")
              .mapInArrow(_linked, "a long, b long"))
-    return links, crowded.where("crowded >= need").select(F.col("a").alias("set_key")).distinct()
+    return (links, crowded.where("crowded >= need").select(F.col("a").alias("set_key")).distinct(),
+            found.where("b IS NULL").select(F.col("a").alias("signature")))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +229,8 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      for number, need, signatures in part_signatures(np.frombuffer(shingles, np.uint64))]
             repeats = [len(signatures) for *_, signatures in found]
             columns = [pa.array(np.repeat(np.array(c, np.int64), repeats)) for c in list(zip(*found))[:4]]
-            signatures = pa.array(np.concatenate([signatures for *_, signatures in found]).view(np.int64))
+            signatures = np.concatenate([signatures for *_, signatures in found]) >> _LOCAL_BITS << _LOCAL_BITS
+            signatures = pa.array(signatures.view(np.int64))
             yield pa.RecordBatch.from_arrays([*columns, signatures], names=["set_key", "number", "need", "size", "signature"])
 
 
@@ -246,32 +254,38 @@ def _links_between(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.ascontiguousarray(a), "b": np.ascontiguousarray(b)})
 
 
-def missing_links(texts: DataFrame, sets: DataFrame, labels: DataFrame, keys: DataFrame) -> DataFrame:
-    """Links between groups in ``labels`` among the classes in ``keys``, all of whose shared signatures are common.
+def missing_links(texts: DataFrame, sets: DataFrame, labels: DataFrame, keys: DataFrame,
+                  common: DataFrame) -> DataFrame:
+    """Links between groups in ``labels`` among the classes in ``keys``, all of whose shared signatures are ``common``.
 
-    Only signatures that occur in several groups count.  A class needs a known number of them in
+    Only common signatures that occur in several groups count.  A class needs a known number of them in
     common with a partner, so of each class all but that many less one, the rarest first, lead to
-    every partner.  Classes that meet there are compared in blocks of bounded size.
+    every partner.  Classes meet under the smallest class that has the signature, which is mostly
+    the same for many signatures, and are compared there in blocks of bounded size.
     """
-    contents = _contents(texts, sets, keys, "common-shingles")
+    contents = _contents(texts, sets, keys, "unsure-shingles")
     parts = contents.mapInArrow(_parts, "set_key long, number long, need long, size long, signature long")
+    parts = parts.join(counted(common), "signature")
     parts = written(parts.join(counted(labels), parts["set_key"] == labels["node"], "left").select(
-        "set_key", "number", "need", "size", "signature", F.coalesce("component", "set_key").alias("group")), "common-parts")
+        "set_key", "number", "need", "size", "signature", F.coalesce("component", "set_key").alias("group")), "unsure-parts")
     mixed = parts.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                           F.count("*").alias("n"), F.sum("size").alias("total"))
-    mixed = counted(written(mixed.where("low < high").select(
-        "signature", "n", F.ceil(F.col("total") / SHINGLES_PER_BLOCK).cast("int").alias("blocks")), "mixed-parts"))
+                                           F.count("*").alias("n"), F.min("set_key").alias("place"))
+    mixed = counted(written(mixed.where("low < high").select("signature", "n", "place"), "mixed-parts"))
     own = Window.partitionBy("set_key", "number")
-    met = (parts.join(mixed, "signature")
-           .withColumn("found", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("n", "signature")))
-           .where(F.col("place") <= F.col("found") - F.greatest("need", F.lit(1)) + 1))
-    block = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
-    met = met.select("signature", "set_key", "group", block.alias("block"),
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = (parts.join(mixed, "signature").withColumn("found", F.count("*").over(own))
+           .withColumn("rank", F.row_number().over(own.orderBy("n", "signature")))
+           .where(F.col("rank") <= F.col("found") - F.greatest("need", F.lit(1)) + 1))
+    met = written(met.select("place", "set_key", "group", "size").distinct(), "meetings")
+    places = met.groupBy("place").agg(F.ceil(F.sum("size") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"),
+                                      F.min("group").alias("low"), F.max("group").alias("high"))
+    places = counted(written(places.where("low < high").select("place", "blocks"), "places"))
+    met = met.join(places, "place").select(
+        "place", "set_key", "group", F.pmod(F.xxhash64("set_key"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     return (met.join(contents, "set_key")
-            .select("signature", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+            .select("place", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
                     "set_key", "group", "shingles")
-            .groupBy("signature", "one", "two").applyInArrow(_links_between, "a long, b long"))
+            .groupBy("place", "one", "two").applyInArrow(_links_between, "a long, b long"))
 
 
 def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -287,10 +301,10 @@ def similar_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     texts = documents.select(documents[text].alias("text"), documents[doc_id].alias("doc_id"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sets = written(texts.mapInArrow(_sets, f"doc_id {id_type}, n_shingles long, set_key long"), "shingle-sets")
-    links, common = similar_pairs(texts, sets, most_paired)
-    links, common = written(links, "similar-pairs"), written(common, "common-classes")
+    links, unsure, common = similar_pairs(texts, sets, most_paired)
+    links, unsure, common = written(links, "similar-pairs"), written(unsure, "unsure"), written(common, "common-parts")
     labels = written(components(links), "labels")
-    missing = written(missing_links(texts, sets, labels, common), "missing-links")
+    missing = written(missing_links(texts, sets, labels, unsure, common), "missing-links")
     if not missing.isEmpty():
         labels = written(components(links.unionByName(missing)), "labels")
     rows = sets.join(counted(labels), sets["set_key"] == labels["node"], "left").select(
