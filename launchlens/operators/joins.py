@@ -66,6 +66,18 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str | Sequence[str], how:
     keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dim, max_broadcast_rows, max_broadcast_bytes):
         return facts.join(F.broadcast(dim), on=keys, how=how)
+    # A NULL key finds nothing, so those rows stay where they are.
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | facts[k].isNull()
+    if how == "left":
+        apart = facts.where(missing).withColumns(
+            {f.name: F.lit(None).cast(f.dataType) for f in dim.schema if f.name not in keys})
+        return _split_join(facts.where(~missing), dim, keys, how, hot_key_rows).unionByName(apart)
+    return _split_join(facts.where(~missing), dim, keys, how, hot_key_rows)
+
+
+def _split_join(facts: DataFrame, dim: DataFrame, keys: list[str], how: str, hot_key_rows: int) -> DataFrame:
     hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > hot_key_rows).select(*keys))
     if hot.limit(1).count() == 0:

@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 from launchlens.operators.bins import edges_bin_index
 from launchlens.operators.quantiles import assert_distinct_edges, quantile_edges
 from launchlens.operators.ranks import with_running_count
+from launchlens.operators.stats import fit_metrics
 from launchlens.preset import GBT_PARAMS
 
 
+def feature_columns(features: Sequence[str]) -> list:
+    """Every feature as a double (booleans 1/0, NULL as 0)."""
+    return [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
+
+
 def feature_matrix(df: DataFrame, key: str, features: Sequence[str], label: str) -> DataFrame:
     """key, every feature as a double (booleans 1/0, NULL as 0), and ``label``.
 
     Only rows with a non-null label are kept.
     """
     return (df.where(F.col(label).isNotNull())
-            .select(key, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features],
-                    F.col(label).cast("double").alias("label")))
+            .select(key, *feature_columns(features), F.col(label).cast("double").alias("label")))
 
 
 def quantile_strata(df: DataFrame, value: str, q: int, name: str = "stratum") -> DataFrame:
@@ -113,6 +118,30 @@ def cross_validated_predictions(matrix: DataFrame, folds: DataFrame, key: str,
     return out
 
 
+def time_backtest(matrix: DataFrame, year: str, features: Sequence[str],
+                  params: dict | None = None) -> DataFrame:
+    """For each year after the first: errors of a model fitted on all earlier years.
+
+    ``baseline_mae`` is the error of always predicting the earlier years' mean.  The fits are
+    independent and run as concurrent Spark jobs; only one row per year reaches the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    years = sorted(r[0] for r in matrix.select(year).where(F.col(year).isNotNull()).distinct().collect())
+
+    def test_year(y: int) -> tuple:
+        known, new = matrix.where(F.col(year) < y), matrix.where(F.col(year) == y)
+        n_train, mean = known.agg(F.count("*"), F.avg("label")).first()
+        rows = fit_readiness_model(known, features, params).transform(new)
+        n, r2, mae = fit_metrics(rows, "label", "prediction").first()
+        return y, n_train, n, r2, mae, new.agg(F.avg(F.abs(F.col("label") - mean))).first()[0]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = list(pool.map(test_year, years[1:]))
+    return matrix.sparkSession.createDataFrame(
+        found, f"{year} int, n_train long, n_test long, r2 double, mae double, baseline_mae double")
+
+
 def feature_importances(model: PipelineModel, features: Sequence[str]) -> DataFrame:
     """Normalised impurity importances of the fitted trees, ranked, one row per feature."""
     gbt: GBTRegressionModel = model.stages[-1]

@@ -12,7 +12,7 @@ from launchlens.operators.stats import correlation_pairs, linear_trend, rank_sum
 from launchlens.plans.study import LaunchStudy
 
 
-def target_correlations_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of 21 launch features with the score, ranked by magnitude."""
     return LaunchStudy.open(spark, data_dir).score_correlations
 
@@ -30,6 +30,15 @@ def rating_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_trend(LaunchStudy.open(spark, data_dir).scored, "developer_avg_prior_rating", "score")
 
 
+def rating_trend_line(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """The trend line of score on the studio's prior rating at equal steps from 0.2 to 1.0."""
+    line = rating_score_trend(spark, data_dir).select("slope", "intercept")
+    rating = F.lit(0.2) + F.col("id") * 0.8 / (points - 1)
+    return spark.range(points).crossJoin(F.broadcast(line)).select(
+        F.col("id").cast("int").alias("point"), rating.alias("prior_rating"),
+        (F.col("intercept") + F.col("slope") * rating).alias("fitted_score"))
+
+
 def _trend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = LaunchStudy.open(spark, data_dir).scored
     line = linear_trend(scored, "developer_avg_prior_rating", "score").select("slope", "intercept")
@@ -85,6 +94,11 @@ def tag_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.tag_enrichment(LaunchStudy.open(spark, data_dir).scored, "tags", "is_top10")
 
 
+def tag_pair_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each pair of tags occurs together in the top cohort than in the rest."""
+    return C.tag_pair_enrichment(LaunchStudy.open(spark, data_dir).scored, "tags", "is_top10")
+
+
 def cohort_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean profile of the top cohort and the rest, with the wishlist multiplier."""
     return cohort_profile_table(LaunchStudy.open(spark, data_dir))

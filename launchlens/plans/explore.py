@@ -9,8 +9,7 @@ from launchlens import preset as P
 from launchlens.functions.numeric import safe_div
 from launchlens.operators.bins import edges_bin_index
 from launchlens.operators.cohorts import rate_by_bin
-from launchlens.operators.distributions import (box_stats, density_histogram, describe_numeric,
-                                                equal_width_bin, histogram, range_of)
+from launchlens.operators.distributions import box_stats, count_grid, density_histogram, describe_numeric, histogram
 from launchlens.operators.score import composite_score
 from launchlens.operators.quantiles import assert_distinct_edges, exact_quantiles, quantile_edges
 from launchlens.plans.study import LaunchStudy
@@ -175,8 +174,9 @@ def price_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                        "price_bin_fine_index", "is_top10")
 
 
-def _wishlist_decile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = LaunchStudy.open(spark, data_dir).scored.where(F.col("wishlists").isNotNull())
+def wishlist_decile_rows(study: LaunchStudy) -> DataFrame:
+    """Scored launches with their wishlist decile 1..10."""
+    rows = study.scored.where(F.col("wishlists").isNotNull())
     edges = quantile_edges(rows, "wishlists", 10, method="ranks").cache()
     try:
         assert_distinct_edges(edges)
@@ -189,14 +189,14 @@ def _wishlist_decile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wishlist_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wishlist decile D1..D10 of every scored launch on interpolated quantile edges."""
-    d = _wishlist_decile_rows(spark, data_dir)
+    d = wishlist_decile_rows(LaunchStudy.open(spark, data_dir))
     return d.select("game_id", "wishlists", "decile",
                     F.concat(F.lit("D"), F.col("decile").cast("string")).alias("label"))
 
 
 def wishlist_decile_top_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, wishlist range and top-cohort rate per wishlist decile."""
-    d = _wishlist_decile_rows(spark, data_dir)
+    d = wishlist_decile_rows(LaunchStudy.open(spark, data_dir))
     per = d.groupBy("decile").agg(
         F.count(F.lit(1)).alias("n"), F.min("wishlists").alias("min_wishlists"),
         F.max("wishlists").alias("max_wishlists"),
@@ -241,16 +241,20 @@ def demo_conversion_top_rate(spark: SparkSession, data_dir: str, q: int = 5) ->
 
 def score_wishlist_grid(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Count grid of score against log10 wishlists with the top-cohort share per cell."""
-    rows = _log_wishlists(LaunchStudy.open(spark, data_dir).scored)
-    rx = range_of(rows, "log_wishlists").select(F.col("_lo").alias("_xlo"), F.col("_hi").alias("_xhi"))
-    ry = range_of(rows, "score").select(F.col("_lo").alias("_ylo"), F.col("_hi").alias("_yhi"))
-    j = rows.crossJoin(F.broadcast(rx)).crossJoin(F.broadcast(ry))
-    cells = j.select(
-        equal_width_bin(F.col("log_wishlists"), F.col("_xlo"), F.col("_xhi"), bins).alias("bx"),
-        equal_width_bin(F.col("score").cast("double"), F.col("_ylo"), F.col("_yhi"), bins).alias("by"),
-        F.col("is_top10"))
-    return cells.groupBy("bx", "by").agg(F.count(F.lit(1)).alias("n"),
-                                         F.avg(F.col("is_top10").cast("double")).alias("top_share"))
+    return count_grid(_log_wishlists(LaunchStudy.open(spark, data_dir).scored), "log_wishlists", "score", bins,
+                      top_share="is_top10")
+
+
+def score_driver_grids(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Count grids of score against first-day reviews (log10) and the studio's titles and rating."""
+    scored = LaunchStudy.open(spark, data_dir).scored
+    drivers = {"reviews_24h": F.log10(F.greatest(F.col("reviews_24h").cast("double"), F.lit(1.0))),
+               "developer_prior_titles": F.col("developer_prior_titles"),
+               "developer_avg_prior_rating": F.col("developer_avg_prior_rating")}
+    grids = [count_grid(scored.where(F.col(name).isNotNull()).select(x.cast("double").alias("x"), "score", "positive_ratio"),
+                        "x", "score", bins, mean_positive_ratio="positive_ratio")
+             .select(F.lit(name).alias("driver"), "*") for name, x in drivers.items()]
+    return grids[0].unionByName(grids[1]).unionByName(grids[2])
 
 
 def studio_launch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

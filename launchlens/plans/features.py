@@ -8,7 +8,10 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from launchlens import preset as P
 from launchlens.functions.tags import tag_slug
+from launchlens.operators.bins import fixed_bins
+from launchlens.operators.score import composite_score
 from launchlens.plans.study import LaunchStudy
 
 
@@ -162,3 +165,12 @@ def top_launches_by_score(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return top.select(F.row_number().over(Window.orderBy(F.col("score").desc(), "game_id"))
                       .cast("int").alias("rank"), "game_id", "title", "genre", "score")
 
+
+def prepared_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean launches with score, tier and top flag, from the launch feed alone (Parquet or CSV)."""
+    s = LaunchStudy.open(spark, data_dir)
+    rows = s.clean.select("game_id", "title", "genre", "release_date", "price_usd",
+                          F.size("tags").cast("int").alias("n_tags"), composite_score().alias("score"))
+    tier, _ = fixed_bins("score", P.TIER_EDGES, P.TIER_LABELS)
+    return rows.select("*", tier.alias("success_tier"),
+                       (F.col("score") >= F.lit(s.threshold).cast("double")).cast("int").alias("is_top10"))

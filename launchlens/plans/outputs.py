@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from launchlens.plans import cleaning, contrast, explore, features, modeling
+from launchlens.plans import cleaning, contrast, explore, features, modeling, planning
 from launchlens.plans.contrast import cohort_profile_table
 from launchlens.plans.explore import profile_table
 from launchlens.plans.modeling import cross_validation_table
@@ -33,6 +33,19 @@ EXPORT_EXTRA_SCHEMA = T.StructType([
     T.StructField("price_bin", T.StringType()),
 ])
 
+#: Tables that a complete study run must hold.
+CHECKED_TABLES = (
+    "analysis_ready_launches", "dataset_profile", "numeric_describe", "score_quantiles", "genre_value_counts",
+    "tier_distribution", "score_histogram", "paid_price_histogram", "genre_score_stats", "genre_year_score_stats",
+    "monthly_release_trend", "weekday_score_profile", "price_bracket_score_stats", "score_box_by_discount",
+    "score_box_by_studio_type", "prior_titles_mean_score", "studio_launch_summary", "wishlist_decile_top_rate",
+    "score_wishlist_grid", "rating_score_trend", "trend_residual_histogram", "discount_score_rank_test",
+    "target_correlations", "top_feature_correlation_matrix", "readiness_score_model", "model_cross_validation",
+    "model_feature_importance", "model_residual_histogram", "cohort_rank_tests", "cohort_comparison",
+    "cohort_profile", "flag_prevalence_gap", "tag_enrichment", "genre_overrepresentation", "wishlist_log_density",
+    "experience_top_rate", "price_top_rate", "readiness_checklist", "enriched_launch_export",
+)
+
 
 def csv_roundtrip(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Write ``df`` as headered CSV to ``path`` (overwriting) and read it back with ``schema``."""
@@ -94,7 +107,7 @@ def study_summary_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_result_tables() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every result table by name: the public functions of (spark, data_dir) in the study's modules."""
-    return {name: table for module in (cleaning, contrast, explore, features, modeling)
+    return {name: table for module in (cleaning, contrast, explore, features, modeling, planning)
             for name, table in inspect.getmembers(module, inspect.isfunction)
             if table.__module__ == module.__name__ and not name.startswith("_")
             and list(inspect.signature(table).parameters)[:2] == ["spark", "data_dir"]}
@@ -125,18 +138,24 @@ def run_study(spark: SparkSession, data_dir: str, out_dir: str, model_params: di
     schema = T.StructType(CLEAN_LAUNCH_SCHEMA.fields + EXPORT_EXTRA_SCHEMA.fields)
     export_path = f"{out_dir}/enriched_launches_csv"
     write_csv(enriched_launch_table(s).select(*schema.fieldNames()), export_path)
-    written.append(("enriched_launches", "csv", export_path))
+    written.append(("enriched_launch_export", "csv", export_path))
     return spark.createDataFrame(written, "output string, format string, path string")
 
 
 def launch_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study written to a fresh output folder; one row per output with its row count."""
     out_dir = new_work_dir(spark, "study-output")
+    read_export = lambda path: read_csv(spark, path, T.StructType(CLEAN_LAUNCH_SCHEMA.fields + EXPORT_EXTRA_SCHEMA.fields))
     listing = run_study(spark, data_dir, out_dir).collect()
     counts = []
     for r in listing:
-        reader = {"parquet": spark.read.parquet, "json": spark.read.json}.get(r["format"])
-        n = reader(r["path"]).count() if reader else spark.read.option("header", "true").option(
-            "multiLine", "true").csv(r["path"]).count()
+        reader = {"parquet": spark.read.parquet, "json": spark.read.json, "csv": read_export}[r["format"]]
+        n = reader(r["path"]).count()
         counts.append((r["output"], r["format"], r["path"], n))
     return spark.createDataFrame(counts, "output string, format string, path string, n_rows long")
+
+
+def study_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the study and count the rows of each of its ``CHECKED_TABLES`` as read back from storage."""
+    counts = {r["output"]: r["n_rows"] for r in launch_study_run(spark, data_dir).collect()}
+    return spark.createDataFrame([(name, counts[name]) for name in CHECKED_TABLES], "table_name string, n_rows long")

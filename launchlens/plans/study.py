@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +26,13 @@ from launchlens.operators.joins import lookup_join
 from launchlens.operators.latest import latest_per_key
 from launchlens.operators.model import (cross_validated_predictions, feature_importances,
                                         feature_matrix, fit_readiness_model, quantile_strata,
-                                        stratified_folds)
+                                        stratified_folds, time_backtest)
 from launchlens.operators.quantiles import exact_quantiles
 from launchlens.operators.score import composite_score, rate_per_period
 from launchlens.operators.stats import rank_sum_test, target_correlations
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.session import new_work_dir
-from launchlens.sources.feeds import table_path, read_launches, read_studios, read_tag_catalog
+from launchlens.sources.feeds import launch_source, table_path, read_launches, read_studios, read_tag_catalog
 from launchlens.sources.files import fingerprint
 
 _OPEN: dict = {}
@@ -59,8 +60,8 @@ class LaunchStudy:
 
         ``model_params`` starts the shared study anew unless it has them already.
         """
-        stamp = tuple(fingerprint(spark, table_path(data_dir, name))
-                      for name in ("game_launches", "studios", "tag_catalog"))
+        stamp = tuple(fingerprint(spark, path) for path in (
+            launch_source(spark, data_dir), table_path(data_dir, "studios"), table_path(data_dir, "tag_catalog")))
         key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
         study = _OPEN.get(key)
         if study is None or model_params not in (None, study.model_params):
@@ -78,7 +79,7 @@ class LaunchStudy:
         """
         for name in ("quarantine", "clean", "studio_latest", "genre_codes", "threshold", "analysis",
                      "scored", "feature_matrix", "folds", "model", "predictions", "oof_predictions",
-                     "importances", "cohort_tests", "score_correlations"):
+                     "importances", "saved_model", "backtest", "cohort_tests", "score_correlations"):
             getattr(self, name)
 
     # ---- feeds -------------------------------------------------------------------------
@@ -241,6 +242,19 @@ class LaunchStudy:
         m.write().overwrite().save(self.path("readiness_model"))
         return m
 
+    @cached_property
+    def saved_model(self) -> PipelineModel:
+        """The readiness model as loaded from its folder, which any later job can do as well."""
+        self.model
+        return PipelineModel.load(self.path("readiness_model"))
+
+    @cached_property
+    def backtest(self) -> DataFrame:
+        """Errors of models fitted on earlier years, per year predicted."""
+        years = self.scored.select("game_id", "release_year")
+        return time_backtest(write_table(self.feature_matrix.join(years, "game_id"), self.path("by_year")),
+                             "release_year", P.MODEL_FEATURES, self.model_params)
+
     @cached_property
     def predictions(self) -> DataFrame:
         pred = self.model.transform(self.feature_matrix).select(

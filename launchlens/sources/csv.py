@@ -68,3 +68,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return raw.select(*cols)
+
+
+def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headered CSV from elsewhere: columns are found by name, in any order.
+
+    An empty field, quoted or not, is NULL.  Whole numbers may be written as ``3.0``, booleans in
+    any case.  Text that is no value of its column's type is an error, and so is a missing column.
+    """
+    rows = (spark.read.options(**_COMMON).options(**_READ_ONLY).option("multiLine", "true")
+            .option("mode", "FAILFAST").csv(path))
+
+    def typed(field: T.StructField):
+        text = F.nullif(F.col(f"`{field.name}`"), F.lit(""))
+        if isinstance(field.dataType, T.LongType):
+            text = text.cast("decimal(38,6)")
+        return text.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(typed, schema.fields))

@@ -11,6 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from launchlens.sources.csv import read_delivered_csv
+from launchlens.sources.files import exists
+
 RAW_LAUNCH_SCHEMA = T.StructType([
     T.StructField("game_id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -72,8 +75,18 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def launch_source(spark: SparkSession, data_dir: str) -> str:
+    """Where the launch feed lies: ``game_launches.parquet``, or ``game_launches.csv`` if there is only that."""
+    path, csv = table_path(data_dir, LAUNCH_TABLE), os.path.join(data_dir, f"{LAUNCH_TABLE}.csv")
+    return csv if not exists(spark, path) and exists(spark, csv) else path
+
+
 def read_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, LAUNCH_TABLE), RAW_LAUNCH_SCHEMA)
+    """The launch feed, from Parquet or from a headered CSV file or folder."""
+    path = launch_source(spark, data_dir)
+    if path.endswith(".csv"):
+        return read_delivered_csv(spark, path, RAW_LAUNCH_SCHEMA)
+    return read_feed(spark, path, RAW_LAUNCH_SCHEMA)
 
 
 def read_studios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ def test_study_run_writes_every_table(spark, data_root, tmp_path):
     listing = run_study(spark, os.path.join(data_root, "sf0.001"), str(tmp_path), SMALL_MODEL).collect()
     names = {r["output"] for r in listing}
     assert {"cohort_rank_tests", "monthly_release_trend", "demo_conversion_top_rate", "tag_multi_hot",
-            "summary_document", "enriched_launches"} <= names == {*study_result_tables(), "summary_document",
-                                                                   "enriched_launches"}
+            "summary_document", "enriched_launch_export"} <= names == {*study_result_tables(), "summary_document",
+                                                                   "enriched_launch_export"}
     for r in listing:
         if r["format"] == "parquet":
             assert spark.read.parquet(r["path"]).columns, r["output"]
