@@ -101,32 +101,33 @@ def _nearby(text: Column, span: Column, reach: int) -> Column:
     return F.concat(move(left, first), move(right, span["end"]))
 
 
-def revealing_terms(contexts: DataFrame, texts: DataFrame, *, least_contexts: int, generalise_from: float,
+def revealing_terms(contexts: DataFrame, texts: DataFrame, *, prior: float, generalise_from: float,
                     remove_from: float) -> DataFrame:
-    """Pairs of entity and word that share ``least_contexts`` different surroundings or more, with the
-    share of the entity's information that the word discloses and what to do with it.
+    """Pairs of entity and word with the share of the entity's information that the word discloses, and
+    what to do with the word.
 
     ``contexts`` has a row for each (entity, context, term); ``texts`` one ``content`` per document.
+    p(entity | word) is estimated as if each word had been seen in ``prior`` more texts that hold the
+    entity as often as any text does, so entities seen once are judged as well.
     """
-    pairs = (contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("together"))
-             .where(F.col("together") >= least_contexts))
-    pairs = written(pairs, "entity-terms")
+    pairs = written(contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("together")), "entity-terms")
     terms = written(pairs.select("term").distinct(), "terms")
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("content"), SEPARATORS)))
                          .alias("term"))
     in_texts = words.join(counted(terms), "term").groupBy("term").agg(F.count("*").alias("term_texts"))
     own = contexts.groupBy("entity").agg(F.countDistinct("context").alias("entity_texts"))
-    total = F.lit(float(max(texts.count(), 2)))
-    gain = F.log(F.col("together") * total / (F.greatest("term_texts", "together") * F.col("entity_texts")))
-    share = gain / F.log(total / F.least(F.col("entity_texts"), total - 1))
-    return (pairs.join(in_texts, "term").join(own, "entity").withColumn("disclosed", share)
+    total = F.lit(float(max(texts.count(), 1)))
+    usual = F.col("entity_texts") / total
+    given = (F.col("together") + prior * usual) / (F.greatest("term_texts", "together") + prior)
+    return (pairs.join(in_texts, "term").join(own.where(usual < 1), "entity")
+            .withColumn("disclosed", F.log(given / usual) / -F.log(usual))
             .where(F.col("disclosed") >= generalise_from)
             .select("entity", "term", "disclosed",
                     F.when(F.col("disclosed") >= remove_from, "remove").otherwise("generalise").alias("action")))
 
 
 def find_personal_data(documents: DataFrame, *, text: str = "text", with_text: bool = True, reach: int = 60,
-                       least_contexts: int = 3, generalise_from: float = 0.5, remove_from: float = 0.8) -> DataFrame:
+                       prior: float = 1.0, generalise_from: float = 0.5, remove_from: float = 0.8) -> DataFrame:
     """Find addresses, numbers and the words that disclose them.
 
     Returns one row per document row: ``document`` (a struct of its columns; without its text
@@ -149,7 +150,7 @@ def find_personal_data(documents: DataFrame, *, text: str = "text", with_text: b
                 .select("row", "near.entity", F.xxhash64("near.words.term").alias("context"),
                         F.explode("near.words").alias("word"))
                 .select("row", "entity", "context", "word.*"))
-    terms = revealing_terms(contexts, documents.select(content.alias("content")), least_contexts=least_contexts,
+    terms = revealing_terms(contexts, documents.select(content.alias("content")), prior=prior,
                             generalise_from=generalise_from, remove_from=remove_from)
     revealed = (contexts.join(counted(written(terms, "revealing-terms")), ["entity", "term"])
                 .groupBy("row", "start", "end").agg(F.max("action").alias("action"))

@@ -65,6 +65,19 @@ def test_words_that_name_the_same_person_are_hidden(spark):
         assert "@" not in r["clean"]
 
 
+def hidden_words(spark, texts):
+    """The words hidden in each text, by its place in the list."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["document"]["doc_id"]: [r["document"]["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "term"]
+            for r in find_personal_data(docs).collect()}
+
+
+def test_a_word_beside_an_address_seen_once_is_hidden(spark):
+    texts = ["ask Zoltan at zk7@mail.test for the key"] + ["ask at the door for the key"] * 3
+    texts += [f"ask for the key at door {i}" for i in range(100)]
+    assert hidden_words(spark, texts)[0] == ["Zoltan"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     only = find_personal_data(spark.createDataFrame([("a@b.c",), (None,)], "text string"), with_text=False)
