@@ -101,21 +101,28 @@ def _nearby(text: Column, span: Column, reach: int) -> Column:
     return F.concat(move(left, first), move(right, span["end"]))
 
 
+def text_key(content) -> Column:
+    """Short key of a text; copies share it."""
+    return F.xxhash64(content)
+
+
 def revealing_terms(contexts: DataFrame, texts: DataFrame, *, prior: float, generalise_from: float,
                     remove_from: float) -> DataFrame:
     """Pairs of entity and word with the share of the entity's information that the word discloses, and
     what to do with the word.
 
-    ``contexts`` has a row for each (entity, context, term); ``texts`` one ``content`` per document.
+    ``contexts`` has a row for each (entity, text, term); ``texts`` one ``content`` per document.  All
+    counts are of different texts, so copies of a text weigh as one.
     p(entity | word) is estimated as if each word had been seen in ``prior`` more texts that hold the
     entity as often as any text does, so entities seen once are judged as well.
     """
-    pairs = written(contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("together")), "entity-terms")
+    pairs = written(contexts.groupBy("entity", "term").agg(F.countDistinct("text").alias("together")), "entity-terms")
     terms = written(pairs.select("term").distinct(), "terms")
+    texts = texts.groupBy(text_key("content").alias("text")).agg(F.first("content").alias("content"))
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("content"), SEPARATORS)))
                          .alias("term"))
     in_texts = words.join(counted(terms), "term").groupBy("term").agg(F.count("*").alias("term_texts"))
-    own = contexts.groupBy("entity").agg(F.countDistinct("context").alias("entity_texts"))
+    own = contexts.groupBy("entity").agg(F.countDistinct("text").alias("entity_texts"))
     total = F.lit(float(max(texts.count(), 1)))
     usual = F.col("entity_texts") / total
     given = (F.col("together") + prior * usual) / (F.greatest("term_texts", "together") + prior)
@@ -144,12 +151,11 @@ def find_personal_data(documents: DataFrame, *, text: str = "text", with_text: b
     near = F.transform("found", lambda s: F.struct(
         F.lower(s["value"]).alias("entity"), F.filter(_nearby(F.col("content"), s, reach), lambda w: ~F.exists(
             "found", lambda o: (w["start"] < o["end"]) & (o["start"] < w["end"]))).alias("words")))
-    rows = written(rows.select(F.monotonically_increasing_id().alias("row"), "document", "found",
+    rows = written(rows.select(F.monotonically_increasing_id().alias("row"), "document", "found", text_key("content").alias("text"),
                                F.when(F.size("found") > 0, near).alias("near")), "personal-data")
-    contexts = (rows.where("near IS NOT NULL").select("row", F.explode("near").alias("near"))
-                .select("row", "near.entity", F.xxhash64("near.words.term").alias("context"),
-                        F.explode("near.words").alias("word"))
-                .select("row", "entity", "context", "word.*"))
+    contexts = (rows.where("near IS NOT NULL").select("row", "text", F.explode("near").alias("near"))
+                .select("row", "text", "near.entity", F.explode("near.words").alias("word"))
+                .select("row", "text", "entity", "word.*"))
     terms = revealing_terms(contexts, documents.select(content.alias("content")), prior=prior,
                             generalise_from=generalise_from, remove_from=remove_from)
     revealed = (contexts.join(counted(written(terms, "revealing-terms")), ["entity", "term"])

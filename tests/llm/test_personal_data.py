@@ -78,6 +78,13 @@ def test_a_word_beside_an_address_seen_once_is_hidden(spark):
     assert hidden_words(spark, texts)[0] == ["Zoltan"]
 
 
+def test_copies_of_a_text_do_not_shield_its_revealing_word(spark):
+    texts = ["ask Zoltan at zk7@mail.test for the key"] * 200 + ["write to Zoltan or zk7@mail.test about the door"]
+    texts += [f"ask for the key or write about the door {i}" for i in range(100)]
+    hidden = hidden_words(spark, texts)
+    assert all("Zoltan" in hidden[i] for i in range(201))
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     only = find_personal_data(spark.createDataFrame([("a@b.c",), (None,)], "text string"), with_text=False)
