@@ -85,6 +85,12 @@ def test_copies_of_a_text_do_not_shield_its_revealing_word(spark):
     assert all("Zoltan" in hidden[i] for i in range(201))
 
 
+def test_a_revealing_word_is_hidden_wherever_it_stands(spark):
+    far = " ask for the key at the door" * 40
+    texts = [f"Zoltan{far} zk7@mail.test{far} (zoltan)"] + [f"{far} {i}" for i in range(100)]
+    assert hidden_words(spark, texts)[0] == ["Zoltan", "zoltan"]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     only = find_personal_data(spark.createDataFrame([("a@b.c",), (None,)], "text string"), with_text=False)
