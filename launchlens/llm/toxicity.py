@@ -9,8 +9,10 @@ passage has beyond chance is its evidence, and a logistic curve turns the eviden
 a text into the probability of the label.
 
 Inflected and compound words are many but begin alike, so each word counts under its
-first bytes too, and the more telling of the two scores it.  Words are counted in a fixed number of hashed cells, so the model has one size for any
-corpus.  Labels come from a bounded sample; the prior counts every word of every text.
+first bytes too, and the more telling of the two scores it.  Labels come from a bounded
+sample, and only its words have keys of their own, which bounds the model for any corpus.
+The prior counts every word of every text; words outside the sample share one count and
+never speak for toxicity.
 """
 
 from __future__ import annotations
@@ -27,8 +29,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from launchlens.llm import tokens
 
-CELL_BITS = 18
-CELLS = 1 << CELL_BITS
 STEM_BYTES = 4
 FOLDS = 3
 _PASSAGES = T.ArrayType(T.StructType([
@@ -36,15 +36,22 @@ _PASSAGES = T.ArrayType(T.StructType([
     T.StructField("evidence", T.DoubleType())]))
 
 
-def cells(data: np.ndarray, found: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The cells in which each word is counted: as a whole, and by its first bytes."""
+def word_keys(data: np.ndarray, found: tokens.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which each word is counted: as a whole, and by its first bytes."""
     stem = np.zeros(len(found.starts), dtype=np.uint64)
     for k in range(STEM_BYTES):
         at = found.starts + k
         byte = tokens.lower_case(data[np.minimum(at, len(data) - 1)]).astype(np.uint64)
         stem = (stem << np.uint64(8)) | np.where(at < found.ends, byte, np.uint64(0))
-    shift = np.uint64(64 - CELL_BITS)
-    return (found.hashes >> shift).astype(np.int64), (tokens.mix(stem + np.uint64(1)) >> shift).astype(np.int64)
+    return found.hashes.view(np.int64), tokens.mix(stem + np.uint64(1)).view(np.int64)
+
+
+def places_in(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key among the sorted known ones; ``len(known)`` if it is not there."""
+    at = np.searchsorted(known, keys)
+    there = at < len(known)
+    there[there] = known[at[there]] == keys[there]
+    return np.where(there, at, len(known))
 
 
 def maximal_passages(positions: np.ndarray, before: np.ndarray, after: np.ndarray) -> list[tuple[int, int, float]]:
@@ -71,11 +78,15 @@ def maximal_passages(positions: np.ndarray, before: np.ndarray, after: np.ndarra
 
 def word_scores(toxic: np.ndarray, other: np.ndarray, corpus: np.ndarray, prior_words: float,
                 deviations: float, drift: float) -> np.ndarray:
-    """Score per cell: log-odds less their uncertainty where that is positive, else ``-drift``."""
+    """Score per key: log-odds less their uncertainty where that is positive, else ``-drift``.
+
+    The last place stands for all words outside the labelled texts, of which nothing is known.
+    """
     prior = prior_words * (corpus + 0.01) / (corpus + 0.01).sum()
     a, b = toxic + prior, other + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
     sure = odds - deviations * np.sqrt(1 / a + 1 / b)
+    sure[-1] = 0.0
     return np.where(sure > 0, sure, -drift)
 
 
@@ -95,8 +106,12 @@ def decay_rate(scores: np.ndarray, weights: np.ndarray) -> float:
 
 @dataclass
 class ToxicityModel:
-    """Word scores with the constants of their chance sums, and the curve from evidence to probability."""
+    """Word scores with the constants of their chance sums, and the curve from evidence to probability.
 
+    ``keys`` are sorted; ``scores`` has one more place, for all other words.
+    """
+
+    keys: np.ndarray
     scores: np.ndarray
     rate: float
     log_k: float = 0.0
@@ -105,8 +120,7 @@ class ToxicityModel:
 
     def passages(self, data: np.ndarray, found: tokens.Words) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """Number of each text that has words of positive score, with its maximal passages."""
-        whole, stem = cells(data, found)
-        value = np.maximum(self.scores[whole], self.scores[stem])
+        value = np.maximum(*[self.scores[places_in(self.keys, keys)] for keys in word_keys(data, found)])
         total = np.concatenate([[0.0], np.cumsum(value)])
         at = np.flatnonzero(value > 0)
         row = np.searchsorted(found.offsets, at, side="right") - 1
@@ -132,22 +146,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words per cell and part: 0 for the corpus, then other and toxic texts of each fold."""
-    counts: dict[int, np.ndarray] = {}
+def _labelled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words per key and part of the labelled texts, block by block."""
     for batch in batches:
         part = batch.column(1).to_numpy(zero_copy_only=False)
         for first, last, data, found in tokens.text_words(batch.column(0), tokens.ALPHANUMERIC):
             of_word = np.repeat(part[first:last], np.diff(found.offsets))
-            for cell in cells(data, found):
-                for k in {0, *np.unique(part[first:last]).tolist()}:
-                    own = np.bincount(cell if k == 0 else cell[of_word == k], minlength=CELLS)
-                    counts[k] = counts[k] + own if k in counts else own
-    for k, own in counts.items():
-        filled = np.flatnonzero(own)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(filled), k, np.int32)),
-                                          pa.array(filled.astype(np.int32)), pa.array(own[filled])],
-                                         names=["part", "cell", "n"])
+            for keys in word_keys(data, found):
+                for k in np.unique(of_word):
+                    own, n = np.unique(keys[of_word == k], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), k, np.int32)), pa.array(own), pa.array(n)],
+                                                     names=["part", "key", "n"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,22 +193,39 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc_
               .groupBy("alike").agg(F.min_by(F.struct("id", "label"), order).alias("one"))
               .select("one.id", "one.label", (F.col("alike") % FOLDS).alias("fold")))
     sample = F.broadcast(documents.sparkSession.createDataFrame(sample.toArrow()))
-    part = F.coalesce(1 + 2 * F.col("fold") + F.col("label"), F.lit(0)).cast("int")
-    rows = (texts.join(sample, "id", "left").select("text", part.alias("part"))
-            .mapInArrow(_word_counts, "part int, cell int, n long")
-            .groupBy("part", "cell").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros((1 + 2 * FOLDS, CELLS))
-    counts[rows["part"].to_numpy(), rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    corpus, by_fold = counts[0], counts[1:].reshape(FOLDS, 2, CELLS)
+    part = (2 * F.col("fold") + F.col("label")).cast("int")
+    rows = (texts.join(sample, "id").select("text", part.alias("part"))
+            .mapInArrow(_labelled_counts, "part int, key long, n long")
+            .groupBy("part", "key").agg(F.sum("n").alias("n")).toArrow())
+    known, place = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    by_part = np.zeros((2 * FOLDS, len(known) + 1))
+    by_part[rows["part"].to_numpy(), place] = rows["n"].to_numpy()
+    by_fold = by_part.reshape(FOLDS, 2, -1)
+    total = by_fold.sum(axis=0)
+    if not total[0].sum() or not total[1].sum():
+        return ToxicityModel(known[:0], np.full(1, -drift), 1.0, 0.0, -4.0, 0.0)
+    shared = documents.sparkSession.sparkContext.broadcast(known)
+
+    def corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in batches:
+            for _, _, data, found in tokens.text_words(batch.column(0), tokens.ALPHANUMERIC):
+                for keys in word_keys(data, found):
+                    counts += np.bincount(places_in(shared.value, keys), minlength=len(counts))
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], names=["place", "n"])
+
+    rows = (texts.select("text").mapInArrow(corpus_counts, "place long, n long")
+            .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    corpus = np.zeros(len(known) + 1)
+    corpus[rows["place"].to_numpy()] = rows["n"].to_numpy()
 
     def model(own: np.ndarray) -> ToxicityModel:
         scores = word_scores(own[1], own[0], corpus, prior_words, deviations, drift)
-        return ToxicityModel(scores, decay_rate(scores, own[0] + 1e-9))
+        telling = np.flatnonzero(scores > 0)
+        return ToxicityModel(known[telling], np.append(scores[telling], -drift), decay_rate(scores, own[0] + 1e-9))
 
-    total = by_fold.sum(axis=0)
     final = model(total)
-    if not total[0].sum() or not total[1].sum():
-        return ToxicityModel(np.full(CELLS, -drift), 1.0, 0.0, -4.0, 0.0)
     others = documents.sparkSession.sparkContext.broadcast([model(total - by_fold[f]) for f in range(FOLDS)])
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from launchlens.llm import tokens
 from launchlens.llm.toxicity import fit_toxicity, maximal_passages, score_toxicity
 
 
@@ -58,6 +60,13 @@ def test_held_out_texts_are_told_apart(made_up):
             assert any(words[k].startswith("vile") for p in r["passages"] for k in range(p["first_word"], p["last_word"] + 1))
 
 
+def test_words_never_seen_do_not_speak_for_toxicity(made_up):
+    model = fit_toxicity(made_up.select("doc_id", "text"), made_up.select("doc_id", "toxic"))
+    passages = lambda text: [own for _, _, data, found in tokens.text_words(pa.array([text]), tokens.ALPHANUMERIC)
+                             for own in model.passages(data, found)]
+    assert passages("vile1 vile2") and not passages(" ".join(f"q{k}" for k in range(300_000)))
+
+
 def test_odd_rows(spark, made_up):
     model = fit_toxicity(made_up.select("doc_id", "text"), made_up.select("doc_id", "toxic"))
     rows = [(1, None, 0.5), (1, "", 0.5), (None, " \n", None), (2, "vile1 vile2 vile3 vile4 vile5 vile6 " * 3, 0.1),
