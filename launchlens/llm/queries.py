@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from launchlens.llm.chat_format import chat_texts
 from launchlens.llm.decontamination import find_passages
 from launchlens.llm.exact_dedup import exact_duplicates, normalised
+from launchlens.llm.main_text import fit_main_text, main_text
 from launchlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from launchlens.llm.sentence_pieces import encode_pieces
 from launchlens.llm.sharding import assign_shards
@@ -91,6 +92,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "intact")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text(pages, fit_main_text(pages)).select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds addresses, card and phone numbers, and words that give them away."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), with_text=False)
