@@ -75,7 +75,7 @@ def enriched_launch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched clean table as headered CSV and return the rows read back."""
     s = LaunchStudy.open(spark, data_dir)
     schema = T.StructType(CLEAN_LAUNCH_SCHEMA.fields + EXPORT_EXTRA_SCHEMA.fields)
-    back = csv_roundtrip(enriched_launch_table(s), s.path("enriched_export_csv"), schema)
+    back = csv_roundtrip(enriched_launch_table(s), new_work_dir(spark, "enriched-export"), schema)
     return back.select("game_id", *[f.name for f in EXPORT_EXTRA_SCHEMA.fields])
 
 
@@ -100,7 +100,7 @@ def study_summary_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the summary document as JSON and return it read back."""
     s = LaunchStudy.open(spark, data_dir)
     doc = summary_document(s)
-    path = s.path("summary_json")
+    path = new_work_dir(spark, "summary")
     doc.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(doc.schema).json(path)
 

@@ -8,6 +8,9 @@ brackets) is written once more so every result table starts from a short,
 column-pruned Parquet scan instead of re-running the cleaning plan.  Written
 tables also cut the lineage, so a lost executor recomputes from them, not
 from the raw feed.
+
+The tables and the fitted model stay in a shared folder named by the input's
+fingerprint, so a later session over the same feeds builds and fits nothing.
 """
 
 from __future__ import annotations
@@ -34,16 +37,13 @@ from launchlens.operators.validate import build_clean_from_latest, with_reject_r
 from launchlens.session import new_work_dir
 from launchlens.sources.feeds import launch_source, table_path, read_launches, read_studios, read_tag_catalog
 from launchlens.sources.files import fingerprint
+from launchlens.sources.store import ResultStore, durable_dir
 
+#: Raised when the definition of a written table changes, so that no older one is read in its place.
+TABLES_VERSION = 1
 _OPEN: dict = {}
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (replacing an earlier run) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class LaunchStudy:
     """Tables of one study run over ``data_dir``; written tables go to ``work_dir``."""
 
@@ -51,26 +51,26 @@ class LaunchStudy:
                  model_params: dict | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.work_dir = work_dir or new_work_dir(spark, "study")
+        self.store = ResultStore(spark, work_dir or new_work_dir(spark, "study"))
         self.model_params = model_params
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, model_params: dict | None = None) -> "LaunchStudy":
-        """Shared study for a session and input folder, rebuilt when an input file changes.
+        """The study of an input folder, shared by all sessions with the same checkpoint folder.
 
-        ``model_params`` starts the shared study anew unless it has them already.
+        A changed input file or other ``model_params`` lead to a study of their own.  Without
+        ``model_params`` a session goes on with the study that it has open.
         """
         stamp = tuple(fingerprint(spark, path) for path in (
             launch_source(spark, data_dir), table_path(data_dir, "studios"), table_path(data_dir, "tag_catalog")))
         key = (id(spark), spark.sparkContext.applicationId, data_dir, stamp)
         study = _OPEN.get(key)
         if study is None or model_params not in (None, study.model_params):
-            study = _OPEN[key] = cls(spark, data_dir, model_params=model_params)
+            settings = {k: v for k, v in vars(P).items() if k.isupper()}
+            folder = durable_dir(spark, "study", data_dir, stamp, model_params or P.GBT_PARAMS, settings, TABLES_VERSION)
+            study = _OPEN[key] = cls(spark, data_dir, folder, model_params)
         return study
 
-    def path(self, name: str) -> str:
-        return f"{self.work_dir}/{name}"
-
     def prepare_all(self) -> None:
         """Build every written table and the model now, one after another.
 
@@ -79,7 +79,7 @@ class LaunchStudy:
         """
         for name in ("quarantine", "clean", "studio_latest", "genre_codes", "threshold", "analysis",
                      "scored", "feature_matrix", "folds", "model", "predictions", "oof_predictions",
-                     "importances", "saved_model", "backtest", "cohort_tests", "score_correlations"):
+                     "importances", "backtest", "cohort_tests", "score_correlations"):
             getattr(self, name)
 
     # ---- feeds -------------------------------------------------------------------------
@@ -104,24 +104,22 @@ class LaunchStudy:
     @cached_property
     def latest_checked(self) -> DataFrame:
         """Latest revisions with the first failed rule (written once)."""
-        return write_table(with_reject_reason(self.latest), self.path("latest_checked"))
+        return self.store.table("latest_checked", lambda: with_reject_reason(self.latest))
 
     @cached_property
     def quarantine(self) -> DataFrame:
         """Latest revisions that fail validation, all source columns and the reason (written)."""
-        return write_table(self.latest_checked.where(F.col("reason").isNotNull()),
-                           self.path("quarantine"))
+        return self.store.table("quarantine", lambda: self.latest_checked.where(F.col("reason").isNotNull()))
 
     @cached_property
     def clean(self) -> DataFrame:
         """The clean launch table (written)."""
-        return write_table(build_clean_from_latest(self.latest_checked), self.path("clean"))
+        return self.store.table("clean", lambda: build_clean_from_latest(self.latest_checked))
 
     @cached_property
     def studio_latest(self) -> DataFrame:
         """Latest attributes of every studio (written once; several jobs look it up)."""
-        return write_table(latest_per_key(self.studios_feed, "studio_id", "updated_at"),
-                           self.path("studio_latest"))
+        return self.store.table("studio_latest", lambda: latest_per_key(self.studios_feed, "studio_id", "updated_at"))
 
     @cached_property
     def studio_dim(self) -> DataFrame:
@@ -144,13 +142,16 @@ class LaunchStudy:
     @cached_property
     def threshold(self) -> float | None:
         """Interpolated 90th percentile of the scores of clean launches."""
-        scores = self.clean.select(composite_score().alias("score"))
-        row = exact_quantiles(scores, "score", [P.TOP_QUANTILE], ["p90"]).collect()
-        return row[0]["p90"] if row else None
+        scores = lambda: self.clean.select(composite_score().alias("score"))
+        row = self.store.table("threshold", lambda: exact_quantiles(scores(), "score", [P.TOP_QUANTILE], ["p90"])).first()
+        return row["p90"] if row else None
 
     @cached_property
     def analysis(self) -> DataFrame:
         """Clean launches with every derived study column (written once)."""
+        return self.store.table("analysis", self._derived_columns)
+
+    def _derived_columns(self) -> DataFrame:
         c = self.clean
         tier_label, tier_idx = fixed_bins("score", P.TIER_EDGES, P.TIER_LABELS)
         price_label, price_idx = fixed_bins("price_usd", P.PRICE_EDGES, P.PRICE_LABELS)
@@ -173,7 +174,7 @@ class LaunchStudy:
         })
         enriched = lookup_join(derived, self.studio_dim, "studio_id", "left")
         coded = lookup_join(enriched, self.genre_codes.select("genre", "genre_encoded"), "genre", "left")
-        out = coded.withColumns({
+        return coded.withColumns({
             "success_tier": tier_label, "tier_index": tier_idx,
             "threshold": thr_col,
             "is_top10": F.when(F.col("score").isNotNull(), F.col("score") >= thr_col),
@@ -182,7 +183,6 @@ class LaunchStudy:
             "price_bin_script": script_label,
             "exp_bin": exp_label, "exp_bin_index": exp_idx,
         })
-        return write_table(out, self.path("analysis"))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -195,8 +195,7 @@ class LaunchStudy:
         Both the rank-test table and the cohort comparison read it, so the
         bucketed ranking runs once per study.
         """
-        return write_table(rank_sum_test(self.scored, P.COMPARE_METRICS, "is_top10"),
-                           self.path("cohort_tests"))
+        return self.store.table("cohort_tests", lambda: rank_sum_test(self.scored, P.COMPARE_METRICS, "is_top10"))
 
     @cached_property
     def score_correlations(self) -> DataFrame:
@@ -204,24 +203,20 @@ class LaunchStudy:
 
         The ranked table and the top-feature matrix both read it.
         """
-        return write_table(target_correlations(self.scored, P.CORRELATION_FEATURES, "score"),
-                           self.path("score_correlations"))
+        return self.store.table("score_correlations", lambda: target_correlations(self.scored, P.CORRELATION_FEATURES, "score"))
 
     # ---- model -------------------------------------------------------------------------
     @cached_property
     def feature_matrix(self) -> DataFrame:
-        return write_table(feature_matrix(self.analysis, "game_id", P.MODEL_FEATURES, "score"),
-                           self.path("feature_matrix"))
+        return self.store.table("feature_matrix", lambda: feature_matrix(self.analysis, "game_id", P.MODEL_FEATURES, "score"))
 
     @cached_property
     def folds(self) -> DataFrame:
-        strata = quantile_strata(self.scored.select("game_id", "score"), "score", P.N_STRATA)
-        return write_table(stratified_folds(strata, "game_id", "stratum", P.N_FOLDS, P.FOLD_SEED),
-                           self.path("folds"))
+        strata = lambda: quantile_strata(self.scored.select("game_id", "score"), "score", P.N_STRATA)
+        return self.store.table("folds", lambda: stratified_folds(strata(), "game_id", "stratum", P.N_FOLDS, P.FOLD_SEED))
 
-    @cached_property
-    def _fits(self):
-        """The all-rows model and the out-of-fold predictions, fitted together.
+    def _fit(self) -> None:
+        """Save the all-rows model and the out-of-fold predictions, fitted together.
 
         A boosted-tree fit is a long chain of small jobs (a few per tree level),
         so its time goes to per-job latency rather than data; the six
@@ -234,36 +229,34 @@ class LaunchStudy:
                                self.model_params)
             oof = pool.submit(cross_validated_predictions, self.feature_matrix, self.folds,
                               "game_id", P.MODEL_FEATURES, P.N_FOLDS, self.model_params)
-            return full.result(), oof.result()
-
-    @cached_property
-    def model(self):
-        m = self._fits[0]
-        m.write().overwrite().save(self.path("readiness_model"))
-        return m
+            self.store.table("oof_predictions", oof.result)
+            self.store.keep("readiness_model", lambda path: full.result().write().save(path))
 
     @cached_property
-    def saved_model(self) -> PipelineModel:
-        """The readiness model as loaded from its folder, which any later job can do as well."""
-        self.model
-        return PipelineModel.load(self.path("readiness_model"))
+    def model(self) -> PipelineModel:
+        """The readiness model as loaded from its folder; it is fitted only if no session has saved it."""
+        if not self.store.find("readiness_model"):
+            self._fit()
+        return PipelineModel.load(self.store.find("readiness_model"))
 
     @cached_property
     def backtest(self) -> DataFrame:
         """Errors of models fitted on earlier years, per year predicted."""
-        years = self.scored.select("game_id", "release_year")
-        return time_backtest(write_table(self.feature_matrix.join(years, "game_id"), self.path("by_year")),
-                             "release_year", P.MODEL_FEATURES, self.model_params)
+        years = lambda: self.scored.select("game_id", "release_year")
+        by_year = lambda: self.store.table("by_year", lambda: self.feature_matrix.join(years(), "game_id"))
+        return self.store.table("backtest", lambda: time_backtest(
+            by_year(), "release_year", P.MODEL_FEATURES, self.model_params))
 
     @cached_property
     def predictions(self) -> DataFrame:
-        pred = self.model.transform(self.feature_matrix).select(
-            "game_id", F.col("label").alias("score"), F.col("prediction").alias("predicted_score"))
-        return write_table(pred, self.path("predictions"))
+        return self.store.table("predictions", lambda: self.model.transform(self.feature_matrix).select(
+            "game_id", F.col("label").alias("score"), F.col("prediction").alias("predicted_score")))
 
     @cached_property
     def oof_predictions(self) -> DataFrame:
-        return write_table(self._fits[1], self.path("oof_predictions"))
+        if not self.store.find("oof_predictions"):
+            self._fit()
+        return self.spark.read.parquet(self.store.find("oof_predictions"))
 
     @cached_property
     def importances(self) -> DataFrame:

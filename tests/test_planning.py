@@ -82,7 +82,7 @@ def test_model_tables(spark, data_root):
     upcoming = planning.upcoming_launch_readiness(spark, folder).collect()
     assert len(upcoming) == s.analysis.where("score IS NULL").count()
     assert all(r["likely_top10"] == (r["predicted_score"] >= r["threshold"]) for r in upcoming)
-    known = s.saved_model.transform(s.feature_matrix).select("game_id", "prediction")
+    known = s.model.transform(s.feature_matrix).select("game_id", "prediction")
     assert known.join(s.predictions, "game_id").where("prediction <> predicted_score").count() == 0
 
     effects = planning.launch_strategy_simulation(spark, folder).collect()
