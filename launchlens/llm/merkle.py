@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchlens.llm.tables import written
+from launchlens.llm.tables import counted, written
 from launchlens.operators.numbering import with_group_position
 
 FANOUT = 8
@@ -98,7 +98,7 @@ def merkle_manifest(rows: DataFrame, *, key: str, by: str, digest: str = "leaf")
                          F.coalesce(F.col(digest), F.raise_error(F.lit("a row without a digest"))).alias("digest"),
                          F.struct(*[rows[c] for c in rows.columns]).alias("row"))
     leaves = written(with_group_position(leaves, ["group"], ["key", "digest"], "place", start="tree"), "merkle-leaves")
-    trees = leaves.groupBy("tree").agg(F.count("*").alias("width"))
+    trees = counted(written(leaves.groupBy("tree").agg(F.count("*").alias("width")), "trees"))
     levels, subroots = _climb(leaves.join(trees, "tree").select("tree", "place", "width", "digest", "row"))
 
     # Trees are numbered in the order of their groups, so their numbers order the subroots.
@@ -111,7 +111,7 @@ def merkle_manifest(rows: DataFrame, *, key: str, by: str, digest: str = "leaf")
     tops = _descend(top_levels, none).join(root, "tree").select(
         F.col("row.tree").alias("tree"), F.col("row.root").alias("subroot"), "root", "steps")
     tops = written(tops, "merkle-tops")
-    return _descend(levels, tops.select("tree", "steps")).join(tops.drop("steps"), "tree").select(
+    return _descend(levels, counted(tops.select("tree", "steps"))).join(counted(tops.drop("steps")), "tree").select(
         "row", "subroot", "root", "steps")
 
 

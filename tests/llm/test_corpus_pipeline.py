@@ -27,7 +27,7 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     save = lambda frame, name: frame.write.parquet(f"{path}/{name}.parquet")
     documents = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
-    save(documents.withColumn("score", F.lit("an extra column")), "documents")
+    save(documents.withColumns({"score": F.lit("an extra column"), "pieces": F.lit("a clashing name")}), "documents")
     save(spark.createDataFrame([(k, int(k in toxic)) for k in rows], "doc_id long, toxic int"), "labels")
     save(spark.createDataFrame([("q1", passage), ("q2", None)], "item_id string, text string"), "benchmark")
     return path
