@@ -3,6 +3,10 @@
 ``run(spark, folder)`` reads ``documents``, ``labels`` and ``benchmark`` from the folder.
 Toxic documents, exact copies, near copies and documents that repeat benchmark passages
 leave; the rest is encoded into vocabulary pieces.
+
+Null and empty texts are copies of each other, so one of them stays; they are neither toxic nor
+contaminated and have no pieces.  Of equal or similar texts the smallest id stays.  Rows that repeat both
+id and text stay together.  An empty table goes through all stages, and further columns travel along.
 """
 
 from __future__ import annotations
@@ -44,8 +48,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its vocabulary pieces."""
-    return encode_pieces(docs, queries.piece_vocabulary()).select("document.*", "pieces", "lossless")
+    """Add each text's vocabulary pieces; they take the place of columns named ``pieces`` and ``lossless``."""
+    encoded = encode_pieces(docs, queries.piece_vocabulary())
+    kept = [F.col("document")[c].alias(c) for c in encoded.schema["document"].dataType.names if c not in ("pieces", "lossless")]
+    return encoded.select(*kept, "pieces", "lossless")
 
 
 STAGES = [

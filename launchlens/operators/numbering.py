@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchlens.operators.joins import fits_broadcast
 from launchlens.session import new_work_dir
 
 # monotonically_increasing_id holds the partition above these bits, the row's place below.
@@ -50,6 +51,8 @@ def with_group_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     first = (placed.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by])
              .agg(F.min("_position").alias("_first")))
     same = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    if fits_broadcast(first):  # then the rows stay where they are
+        first = F.broadcast(first)
     extra = [F.col("_first").alias(start)] if start else []
     return placed.join(first, same).select(
         *rows.columns, (F.col("_position") - F.col("_first")).alias(name), *extra)

@@ -15,13 +15,13 @@ def composite_score(components=SCORE_COMPONENTS, lo: float = 0.0, hi: float = 10
 
     ``components`` holds (column, weight, kind, cap) with kind ``ratio``
     (used as is), ``cap`` (value / cap saturating at 1) or ``inverse``
-    (1 - value).  A NULL input gives a NULL score: ``least`` alone would
-    skip the NULL and award full marks for a missing metric.
+    (1 - value).  A NULL or NaN input gives a NULL score: ``least`` alone would
+    skip it and award full marks for a missing metric.
     """
     total = None
     present = None
     for col, weight, kind, cap in components:
-        x = F.col(col).cast("double")
+        x = F.nanvl(F.col(col).cast("double"), F.lit(None).cast("double"))
         if kind == "ratio":
             term = x
         elif kind == "cap":
@@ -32,7 +32,7 @@ def composite_score(components=SCORE_COMPONENTS, lo: float = 0.0, hi: float = 10
             raise ValueError(f"unknown score component kind {kind!r}")
         term = F.lit(float(weight)) * term
         total = term if total is None else total + term
-        ok = F.col(col).isNotNull()
+        ok = x.isNotNull()
         present = ok if present is None else present & ok
     clipped = F.greatest(F.lit(lo), F.least(F.lit(hi), total))
     return F.when(present, round_half_even(clipped, digits))

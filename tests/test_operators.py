@@ -239,3 +239,10 @@ def test_broadcast_check_measures_bytes(spark):
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in plan.lower()
     assert joined.count() == 500 and joined.where("name IS NULL").count() == 0
+
+
+def test_a_score_needs_every_metric(spark):
+    whole = {"positive_ratio": 1.0, "reviews_24h": 500.0, "peak_ccu_24h": 5000.0, "median_playtime_24h": 3.0, "refund_rate": 0.0}
+    rows = [tuple(whole.values())] + [tuple(x if c == lost else v for c, v in whole.items()) for lost in whole for x in (None, float("nan"))]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in whole))
+    assert [r["s"] for r in table.select(composite_score().alias("s")).collect()] == [100.0] + [None] * 10
