@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchlens.operators.ranks import with_running_count
+# Brackets of at most this many groups pass through the driver and are broadcast; more are shuffled.
+MOST_COLLECTED_GROUPS = 10_000
 
 
 def value_counts_of(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,53 +31,74 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     ``method="percentile"`` aggregates distinct values with their counts
     through Spark's exact ``percentile(value, p, frequency)``; its buffer
     holds the distinct values of one group, which suits bounded domains such
-    as a two-decimal score.  ``method="ranks"`` never holds a group's values
-    in one place: it ranks distinct values with distributed running counts
-    and picks the two values around each position, which suits counts and prices without a fixed domain.
+    as a two-decimal score.  ``method="ranks"`` suits counts and prices without
+    a fixed domain: a sketch first brackets each quantile between two values,
+    then one pass counts the rows and keeps only values inside the brackets.
     """
     by = list(by)
-    counts = value_counts_of(df, value, by)
     if method == "percentile":
         # One array-valued percentile, so each group's values are buffered once.
+        counts = value_counts_of(df, value, by)
         qs = F.percentile(F.col("_v").cast("double"), [float(p) for p in probs], F.col("_c"))
         grouped = counts.groupBy(*by) if by else counts.groupBy()
         return grouped.agg(qs.alias("_qs")).select(
             *by, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
     if method != "ranks":
         raise ValueError(f"unknown quantile method {method!r}")
-    ranked = with_running_count(counts, by, ["_v"], count_col="_c", out="_cum")
-    ranked = ranked.select(*[F.col(c).alias(f"_r_{c}") for c in by], "_v", "_cum",
-                           (F.col("_cum") - F.col("_c")).alias("_before"))
-    totals = (counts.groupBy(*by) if by else counts.groupBy()).agg(F.sum("_c").alias("_n"))
-    targets = None
-    for p, n in zip(probs, names):
-        pos = (F.col("_n") - 1).cast("double") * float(p)
-        t = totals.select(*by, F.lit(n).alias("_name"), F.floor(pos).cast("long").alias("_lo"),
-                          (pos - F.floor(pos)).alias("_frac"))
-        targets = t if targets is None else targets.unionByName(t)
-    targets = targets.withColumn("_hi", F.col("_lo") + F.when(F.col("_frac") > 0, 1).otherwise(0))
-    # One target row per group and probability: a small table, broadcast onto the ranked
-    # values.  A value matches when its rank interval holds either neighbouring position.
-    same_group = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in by]
-    holds_lo = (F.col("_before") <= F.col("_lo")) & (F.col("_lo") < F.col("_cum"))
-    holds_hi = (F.col("_before") <= F.col("_hi")) & (F.col("_hi") < F.col("_cum"))
-    hits = F.broadcast(targets).join(ranked, _all(same_group + [holds_lo | holds_hi]))
-    v = F.col("_v").cast("double")
-    picked = (hits.groupBy(*by, "_name")
-              .agg(F.max(F.when(holds_lo, v)).alias("_v_lo"), F.max(F.when(holds_hi, v)).alias("_v_hi"),
-                   F.first("_frac").alias("_frac")))
-    q = picked.select(*by, "_name", (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo")))
-                      .alias("_q"))
-    grouped = q.groupBy(*by) if by else q.groupBy()
-    out = grouped.agg(*[F.max(F.when(F.col("_name") == n, F.col("_q"))).alias(n) for n in names])
-    return out.select(*by, *names)
-
-
-def _all(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    return _bracketed_quantiles(df, value, [float(p) for p in probs], names, by)
+
+
+def _with_brackets(rows: DataFrame, by: Sequence[str], probs: Sequence[float], accuracy: int) -> DataFrame:
+    """Add the group's row count ``_n`` and ``_ends``: two values around each quantile, from a sketch."""
+    reach = 4 / accuracy  # a sketched value is off by 1 / accuracy of the rows at most
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-reach, reach)]
+    brackets = (rows.groupBy(*by) if by else rows.groupBy()).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", ends, accuracy).alias("_ends"))
+    found = brackets.limit(MOST_COLLECTED_GROUPS + 1).collect()
+    if len(found) <= MOST_COLLECTED_GROUPS:
+        brackets = F.broadcast(rows.sparkSession.createDataFrame(found, brackets.schema))
+    brackets = brackets.select(*[F.col(c).alias(f"_on_{c}") for c in by], "_n", "_ends")
+    if not by:
+        return rows.crossJoin(brackets)
+    return rows.join(brackets, [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in by]).drop(*[f"_on_{c}" for c in by])
+
+
+def _bracketed_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
+                         by: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles from a running count over the values near them.
+
+    The values between two brackets become one cell with its row count and its least and greatest
+    value.  So the running count of a group meets less than a thousandth of its rows per quantile.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
+    v = F.col("_v")
+    brackets = [(F.col("_ends")[2 * i], F.col("_ends")[2 * i + 1]) for i in range(len(probs))]
+    inside = reduce(or_, [(v >= low) & (v <= high) for low, high in brackets])
+    passed = reduce(add, [(v > high).cast("int") for _, high in brackets])
+    cells = (_with_brackets(rows, by, probs, accuracy)
+             .groupBy(*by, F.when(inside, v).alias("_kept"), F.when(~inside, passed).alias("_between"))
+             .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_greatest"),
+                  F.first("_n").alias("_n")))
+    through = Window.partitionBy(*by).orderBy("_least").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumn("_through", F.sum("_c").over(through))
+    before = F.col("_through") - F.col("_c")
+
+    def value_at(place):
+        """The value at a place of the sorted group; it is at the rim of its cell or the cell has one value."""
+        found = (F.when((place == before) | (F.col("_least") == F.col("_greatest")), F.col("_least"))
+                 .when(place == F.col("_through") - 1, F.col("_greatest"))
+                 .otherwise(F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")))
+        return F.max(F.when((before <= place) & (place < F.col("_through")), found))
+
+    picked = []
+    for i, p in enumerate(probs):
+        at = (F.col("_n") - 1).cast("double") * p
+        picked += [value_at(F.floor(at)).alias(f"_low{i}"), value_at(F.ceil(at)).alias(f"_high{i}"),
+                   F.first(at - F.floor(at)).alias(f"_part{i}")]
+    picked = (cells.groupBy(*by) if by else cells.groupBy()).agg(*picked)
+    return picked.select(*by, *[
+        (F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(n)
+        for i, n in enumerate(names)])
 
 
 def quantile_edges(df: DataFrame, value: str, q: int, by: Sequence[str] = (),
