@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.operators.bins import edges_bin_index
+from launchlens.operators.numbering import with_group_position
 from launchlens.operators.quantiles import assert_distinct_edges, quantile_edges
-from launchlens.operators.ranks import with_running_count
 from launchlens.operators.stats import fit_metrics
 from launchlens.preset import GBT_PARAMS
 
@@ -51,12 +51,12 @@ def stratified_folds(df: DataFrame, key: str, stratum: str, k: int = 5, seed: in
     """Assign folds 0..k-1 so fold sizes differ by at most one within each stratum.
 
     Rows are shuffled by a seeded 64-bit hash of the key (ties by key), then
-    dealt round-robin.  Positions come from bucketed running counts, so a
-    large stratum is never ranked in a single task.
+    dealt round-robin.  The tasks that number them follow the row count, so a
+    stratum may be of any size.
     """
     h = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = with_running_count(h, [stratum], ["_h", key], bucket_on="_h", out="_pos")
-    return ranked.withColumn("fold", ((F.col("_pos") - 1) % k).cast("int")).drop("_h", "_pos")
+    placed = with_group_position(h, [stratum], ["_h", key], "_pos")
+    return placed.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_h", "_pos")
 
 
 def gbt_estimator(features_col: str = "features", label_col: str = "label",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from launchlens.functions.numeric import normal_two_sided_p, pearson_r, t_test_p_from_r
 from launchlens.operators.ranks import with_running_count
+from launchlens.session import new_work_dir
 
 
 def _num(c: str):
@@ -103,8 +104,10 @@ def rank_sum_test(df: DataFrame, metrics: Sequence[str], group_flag: str) -> Dat
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), _num(m).alias("v"))
                             for m in metrics])).alias("kv")
     ).select("_g", "kv.metric", "kv.v").where(F.col("v").isNotNull())
-    counts = (long.groupBy("metric", "v")
-              .agg(F.count(F.lit(1)).alias("t"), F.count(F.when(F.col("_g"), 1)).alias("a")))
+    path = new_work_dir(df.sparkSession, "rank-counts") + "/table"  # written, since the ranking reads them three times
+    (long.groupBy("metric", "v").agg(F.count(F.lit(1)).alias("t"), F.count(F.when(F.col("_g"), 1)).alias("a"))
+     .write.parquet(path))
+    counts = df.sparkSession.read.parquet(path)
     ranked = with_running_count(counts, ["metric"], ["v"], count_col="t", out="cum")
     midrank = F.col("cum").cast("double") - (F.col("t").cast("double") - 1.0) / 2.0
     tt = F.col("t").cast("double")

@@ -10,6 +10,7 @@ from launchlens.functions.numeric import safe_div
 from launchlens.operators.bins import edges_bin_index
 from launchlens.operators.cohorts import rate_by_bin
 from launchlens.operators.distributions import box_stats, count_grid, density_histogram, describe_numeric, histogram
+from launchlens.operators.numbering import with_position
 from launchlens.operators.score import composite_score
 from launchlens.operators.quantiles import assert_distinct_edges, exact_quantiles, quantile_edges
 from launchlens.plans.study import LaunchStudy
@@ -251,10 +252,10 @@ def score_driver_grids(spark: SparkSession, data_dir: str, bins: int = 20) -> Da
     drivers = {"reviews_24h": F.log10(F.greatest(F.col("reviews_24h").cast("double"), F.lit(1.0))),
                "developer_prior_titles": F.col("developer_prior_titles"),
                "developer_avg_prior_rating": F.col("developer_avg_prior_rating")}
-    grids = [count_grid(scored.where(F.col(name).isNotNull()).select(x.cast("double").alias("x"), "score", "positive_ratio"),
-                        "x", "score", bins, mean_positive_ratio="positive_ratio")
-             .select(F.lit(name).alias("driver"), "*") for name, x in drivers.items()]
-    return grids[0].unionByName(grids[1]).unionByName(grids[2])
+    points = F.array(*[F.struct(F.lit(name).alias("driver"), F.when(F.col(name).isNotNull(), x.cast("double")).alias("x"))
+                       for name, x in drivers.items()])
+    rows = scored.select("score", "positive_ratio", F.inline(points))
+    return count_grid(rows, "x", "score", bins, ["driver"], mean_positive_ratio="positive_ratio")
 
 
 def studio_launch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +322,4 @@ def tag_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct tag on clean launches (case-sensitive), its use count and sorted position."""
     tags = LaunchStudy.open(spark, data_dir).clean.select(F.explode("tags").alias("tag"))
     per = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n_launches"))
-    # One row per distinct tag: the position window runs over the vocabulary only.
-    return per.select("tag", "n_launches",
-                      (F.row_number().over(Window.orderBy("tag")) - 1).cast("int").alias("position"))
+    return with_position(per, ["tag"]).withColumn("position", F.col("position").cast("int"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens import preset as P
@@ -30,17 +30,19 @@ from launchlens.operators.latest import latest_per_key
 from launchlens.operators.model import (cross_validated_predictions, feature_importances,
                                         feature_matrix, fit_readiness_model, quantile_strata,
                                         stratified_folds, time_backtest)
+from launchlens.operators.numbering import with_position
 from launchlens.operators.quantiles import exact_quantiles
 from launchlens.operators.score import composite_score, rate_per_period
 from launchlens.operators.stats import rank_sum_test, target_correlations
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.session import new_work_dir
-from launchlens.sources.feeds import launch_source, table_path, read_launches, read_studios, read_tag_catalog
+from launchlens.sources.feeds import (launch_source, read_launches, read_studios, read_tag_catalog,
+                                      read_unreadable_launches, table_path)
 from launchlens.sources.files import fingerprint
 from launchlens.sources.store import ResultStore, durable_dir
 
 #: Raised when the definition of a written table changes, so that no older one is read in its place.
-TABLES_VERSION = 1
+TABLES_VERSION = 2
 _OPEN: dict = {}
 
 
@@ -77,7 +79,7 @@ class LaunchStudy:
         Afterwards result tables only read finished tables, so they can be
         computed from several threads at once.
         """
-        for name in ("quarantine", "clean", "studio_latest", "genre_codes", "threshold", "analysis",
+        for name in ("unreadable", "quarantine", "clean", "studio_latest", "genre_codes", "threshold", "analysis",
                      "scored", "feature_matrix", "folds", "model", "predictions", "oof_predictions",
                      "importances", "backtest", "cohort_tests", "score_correlations"):
             getattr(self, name)
@@ -111,6 +113,11 @@ class LaunchStudy:
         """Latest revisions that fail validation, all source columns and the reason (written)."""
         return self.store.table("quarantine", lambda: self.latest_checked.where(F.col("reason").isNotNull()))
 
+    @cached_property
+    def unreadable(self) -> DataFrame:
+        """Records of a CSV feed with text that is no launch, with the columns at fault (written)."""
+        return self.store.table("unreadable", lambda: read_unreadable_launches(self.spark, self.data_dir))
+
     @cached_property
     def clean(self) -> DataFrame:
         """The clean launch table (written)."""
@@ -135,9 +142,9 @@ class LaunchStudy:
         """Distinct genre text with its 0-based code-point rank and launch count."""
         per = (self.clean.where(F.col("genre").isNotNull()).groupBy("genre")
                .agg(F.count(F.lit(1)).alias("n_launches")))
-        # One row per distinct genre: a small table, ranked in one partition.
-        return per.select("genre", (F.row_number().over(Window.orderBy("genre")) - 1)
-                          .cast("int").alias("genre_encoded"), "n_launches")
+        coded = lambda: with_position(per, ["genre"], "genre_encoded")
+        return self.store.table("genre_codes", lambda: coded().select(
+            "genre", F.col("genre_encoded").cast("int").alias("genre_encoded"), "n_launches"))
 
     @cached_property
     def threshold(self) -> float | None:

@@ -9,7 +9,7 @@ without inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,19 +70,53 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def inferred_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Column names and types of a headered CSV, from all of its rows."""
+    return _delivered(spark).option("inferSchema", "true").csv(path).schema
+
+
+def _delivered(spark: SparkSession):
+    return spark.read.options(**_COMMON).options(**_READ_ONLY).option("multiLine", "true")
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """The text as a value of the type; NULL if it is none."""
+    if isinstance(kind, T.IntegralType):
+        number = text.try_cast("double")
+        whole = F.when((number == F.floor(number)) & (F.abs(number) < 2.0 ** 53), number.try_cast(kind))
+        return F.coalesce(F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), text.try_cast(kind)), whole)
+    return text.try_cast(kind)
+
+
+def _checked_records(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """Every record as ``row`` (typed), ``record`` (its text) and ``problems`` (what can't be read)."""
+    schema = schema or inferred_schema(spark, path)
+    header = _delivered(spark).csv(path).columns
+    missing = [f.name for f in schema if f.name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    broken = "_broken_record"
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in [*header, broken]])
+    rows = _delivered(spark).option("columnNameOfCorruptRecord", broken).schema(texts).csv(path)
+    text = lambda f: F.nullif(F.col(f"`{f.name}`"), F.lit(""))
+    unread = [F.when(text(f).isNotNull() & _typed(text(f), f.dataType).isNull(), F.lit(f.name)) for f in schema]
+    problems = F.when(F.col(broken).isNotNull(), F.array(F.lit("number of fields"))).otherwise(F.array_compact(F.array(*unread)))
+    whole = F.to_csv(F.struct(*[F.col(f"`{c}`") for c in header]), {"escape": '"'})
+    return rows.select(F.struct(*[_typed(text(f), f.dataType).alias(f.name) for f in schema]).alias("row"),
+                       F.coalesce(broken, whole).alias("record"), problems.alias("problems"))
+
+
+def read_delivered_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV from elsewhere: columns are found by name, in any order.
 
-    An empty field, quoted or not, is NULL.  Whole numbers may be written as ``3.0``, booleans in
-    any case.  Text that is no value of its column's type is an error, and so is a missing column.
+    Without a schema, types are inferred from all rows.  An empty field, quoted or not, is NULL.  Whole
+    numbers may be written as ``3.0`` or ``3E0``, booleans in any case.  Records with too few or too many
+    fields, or with text that is no value of its column's type (``3.7`` among whole numbers), are left
+    out; ``unreadable_records`` lists them.  A missing column is an error.
     """
-    rows = (spark.read.options(**_COMMON).options(**_READ_ONLY).option("multiLine", "true")
-            .option("mode", "FAILFAST").csv(path))
+    return _checked_records(spark, path, schema).where(F.size("problems") == 0).select("row.*")
 
-    def typed(field: T.StructField):
-        text = F.nullif(F.col(f"`{field.name}`"), F.lit(""))
-        if isinstance(field.dataType, T.LongType):
-            text = text.cast("decimal(38,6)")
-        return text.cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(typed, schema.fields))
+def unreadable_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The records that ``read_delivered_csv`` leaves out: ``record`` (text) and ``problems`` (columns at fault)."""
+    return _checked_records(spark, path, schema).where(F.size("problems") > 0).select("record", "problems")

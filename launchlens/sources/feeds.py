@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from launchlens.sources.csv import read_delivered_csv
+from launchlens.sources.csv import read_delivered_csv, unreadable_records
 from launchlens.sources.files import exists
 
 RAW_LAUNCH_SCHEMA = T.StructType([
@@ -89,6 +89,14 @@ def read_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, path, RAW_LAUNCH_SCHEMA)
 
 
+def read_unreadable_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of a CSV launch feed that ``read_launches`` leaves out; a Parquet feed has none."""
+    path = launch_source(spark, data_dir)
+    if path.endswith(".csv"):
+        return unreadable_records(spark, path, RAW_LAUNCH_SCHEMA)
+    return spark.createDataFrame([], "record string, problems array<string>")
+
+
 def read_studios(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, STUDIO_TABLE), STUDIO_SCHEMA)
 

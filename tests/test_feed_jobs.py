@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from launchlens.operators.latest import latest_per_key
 from launchlens.operators.merge import clean_from_table, upsert_latest
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
-from launchlens.sources.csv import read_csv, write_csv
+from launchlens.sources.csv import read_csv, read_delivered_csv, unreadable_records, write_csv
 from launchlens.sources.feeds import CLEAN_LAUNCH_SCHEMA, RAW_LAUNCH_SCHEMA
 from launchlens.streaming.hourly import HourlyIngestJob
 from launchlens.streaming.latest import LatestStreamJob, read_feed_stream
@@ -139,3 +139,47 @@ def test_hourly_ingest_counts_every_row_once(spark, feed):
         n, games = want.get(h, (0, set()))
         want[h] = (n + 1, games | {r[0]})
     assert got == {h: (n, len(g)) for h, (n, g) in want.items()}
+
+
+# Made-up delivery with records that no reader can type.
+_DELIVERY = '''name,n,price,ok,day
+A,3,1.5,True,2021-01-02
+B,3.7,2.5,false,2021-01-03
+"C, ""x""",4.0,abc,TRUE,2021-01-04
+D,5
+E,6,1,true,2021-01-05,9
+F,,"",,
+G,1.2E7,3,true,2021-02-30
+"H
+I",9007199254740993,3,true,2021-02-03
+'''
+
+
+def test_delivered_csv_keeps_unreadable_records_apart(spark, tmp_path):
+    path = str(tmp_path / "delivery.csv")
+    with open(path, "w") as out:
+        out.write(_DELIVERY)
+    schema = "day date, n long, name string, price double"
+    schema = spark.createDataFrame([], schema).schema
+    rows = {r["name"]: r for r in read_delivered_csv(spark, path, schema).collect()}
+    assert set(rows) == {"A", "F", "H\nI"}
+    assert rows["H\nI"]["n"] == 9007199254740993 and rows["A"]["day"] == dt.date(2021, 1, 2)
+    assert list(rows["F"]) == [None, None, "F", None]
+    assert read_delivered_csv(spark, path, schema).select("name").count() == 3
+    bad = {r["record"].split(",")[0]: (r["record"], r["problems"]) for r in unreadable_records(spark, path, schema).collect()}
+    assert {k: v[1] for k, v in bad.items()} == {
+        "B": ["n"], '"C': ["price"], "D": ["number of fields"], "E": ["number of fields"], "G": ["day"]}
+    assert bad['"C'][0] == '"C, ""x""",4.0,abc,TRUE,2021-01-04' and bad["D"][0] == "D,5"
+    with pytest.raises(ValueError, match="no column size"):
+        read_delivered_csv(spark, path, spark.createDataFrame([], "name string, size long").schema)
+
+
+def test_delivered_csv_without_a_schema(spark, tmp_path):
+    path = str(tmp_path / "delivery.csv")
+    with open(path, "w") as out:
+        out.write("id,share,flag,title\n1,0.5,True,7\n2,,false,x\n3,3,,\n")
+    found = read_delivered_csv(spark, path)
+    assert [kind for _, kind in found.dtypes] == ["int", "double", "boolean", "string"]
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [
+        (1, 0.5, True, "7"), (2, None, False, "x"), (3, 3.0, None, None)]
+    assert unreadable_records(spark, path).isEmpty()

@@ -17,7 +17,7 @@ from launchlens.operators import cohorts as C
 from launchlens.operators.bins import edges_bin_index, fixed_bins
 from launchlens.operators.distributions import box_stats, histogram
 from launchlens.operators.model import quantile_strata, stratified_folds
-from launchlens.operators.quantiles import exact_quantiles, quantile_edges
+from launchlens.operators.quantiles import _bracketed_quantiles, exact_quantiles, quantile_edges
 from launchlens.operators.ranks import with_running_count
 from launchlens.operators.score import composite_score
 from launchlens.operators.stats import fit_metrics, linear_trend, rank_sum_test, target_correlations
@@ -84,6 +84,15 @@ def test_grouped_quantiles_match_numpy(spark, method):
         assert got[g] == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12)
 
 
+def test_quantiles_from_a_coarse_sketch_stay_exact(spark):
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.lognormal(5, 2, 15_000), np.full(5_000, 40.0)])  # a quarter of all rows is equal
+    probs, names = [0.0, 0.01, 0.3, 0.5, 0.51, 0.999, 1.0], list("abcdefg")
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
+    got = _one(_bracketed_quantiles(df, "x", probs, names, [], accuracy=100))
+    assert list(got) == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
+
+
 def test_quantile_bins_keep_ties_together_and_reject_repeated_edges(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 2, 3, 4]], "x double")
     edges = quantile_edges(df, "x", 2).collect()[0]["edges"]
