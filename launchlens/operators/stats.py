@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,21 +40,48 @@ def target_correlations(df: DataFrame, features: Sequence[str], target: str) ->
         Window.orderBy(F.abs("r").desc_nulls_last(), F.col("feature"))).cast("int"))
 
 
+def _pair_sums(pairs: Sequence[tuple[str, str]], variables: Sequence[str], centres: Sequence[float]):
+    """Sums over the rows of a task that a correlation needs, one row per pair of variables."""
+    first, second = (np.array([variables.index(pair[i]) for pair in pairs]) for i in (0, 1))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            x = np.column_stack([c.fill_null(at).to_numpy(zero_copy_only=False) for c, at in zip(batch.columns, centres)])
+            x = x - np.array(centres)  # a missing value counts as 0 in every sum
+            total = total + np.stack([known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x])
+        if np.ndim(total):
+            n, own, squares, products = total
+            sums = [n[first, second], own[first, second], own[second, first],
+                    squares[first, second], squares[second, first], products[first, second]]
+            yield pa.RecordBatch.from_arrays([*(pa.array(names) for names in zip(*pairs)), *map(pa.array, sums)],
+                                             names=["feature_a", "feature_b", "n", "a", "b", "aa", "bb", "ab"])
+    return summed
+
+
 def correlation_pairs(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Pearson r for every pair (a before b) of ``variables``, pairwise-complete.
+    """Pearson r for every pair (a before b) of ``variables``, from the rows that have both.
 
-    Pairs are unpivoted and reduced by one grouped aggregation.
+    Each task multiplies the matrix of its centred values, and that of which values are there, with
+    themselves, so it passes on one row per pair however many rows it reads.  r is NULL when either
+    variable is constant over the common rows.
     """
+    spark = df.sparkSession
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
     if not pairs:
-        return df.sparkSession.createDataFrame([], "feature_a string, feature_b string, r double")
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                 _num(a).alias("_xa"), _num(b).alias("_xb")) for a, b in pairs])).alias("_kv")
-    ).select("_kv.*")
-    agg = long.groupBy("feature_a", "feature_b").agg(pearson_r("_xb", "_xa").alias("r"))
-    domain = df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
-    return agg.join(F.broadcast(domain), ["feature_a", "feature_b"], "right")
+        return spark.createDataFrame([], "feature_a string, feature_b string, r double")
+    values = df.select(*[_num(c).alias(c) for c in variables])
+    centres = [c or 0.0 for c in values.agg(*[F.avg(c) for c in variables]).first()]
+    sums = values.mapInArrow(_pair_sums(pairs, list(variables), centres), "feature_a string, feature_b string, "
+                             + ", ".join(f"{c} double" for c in ("n", "a", "b", "aa", "bb", "ab")))
+    sums = sums.groupBy("feature_a", "feature_b").agg(*[F.sum(c).alias(c) for c in ("n", "a", "b", "aa", "bb", "ab")])
+    # A spread this small beside the squares is the rounding error of a constant.
+    spread = lambda c: F.when(F.col("n") * F.col(c * 2) - F.col(c) ** 2 > 1e-12 * F.col("n") * F.col(c * 2),
+                              F.col("n") * F.col(c * 2) - F.col(c) ** 2)
+    r = (F.col("n") * F.col("ab") - F.col("a") * F.col("b")) / (F.sqrt(spread("a")) * F.sqrt(spread("b")))
+    domain = spark.createDataFrame(pairs, "feature_a string, feature_b string")
+    return sums.select("feature_a", "feature_b", r.alias("r")).join(F.broadcast(domain), ["feature_a", "feature_b"], "right")
 
 
 def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from launchlens.operators.model import quantile_strata, stratified_folds
 from launchlens.operators.quantiles import _bracketed_quantiles, exact_quantiles, quantile_edges
 from launchlens.operators.ranks import with_running_count
 from launchlens.operators.score import composite_score
-from launchlens.operators.stats import fit_metrics, linear_trend, rank_sum_test, target_correlations
+from launchlens.operators.stats import correlation_pairs, fit_metrics, linear_trend, rank_sum_test, target_correlations
 
 
 def _one(df):
@@ -255,3 +256,22 @@ def test_a_score_needs_every_metric(spark):
     rows = [tuple(whole.values())] + [tuple(x if c == lost else v for c, v in whole.items()) for lost in whole for x in (None, float("nan"))]
     table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in whole))
     assert [r["s"] for r in table.select(composite_score().alias("s")).collect()] == [100.0] + [None] * 10
+
+
+def test_correlation_pairs_match_pandas_with_missing_values(spark):
+    rng = np.random.default_rng(9)
+    table = pd.DataFrame(rng.normal(1e6, 3, (500, 4)), columns=list("abcd"))
+    table["b"] += table["a"]
+    table["constant"] = 0.1
+    table = table.mask(rng.random(table.shape) < 0.2)
+    table["none"] = np.nan
+    rows = [tuple(None if v != v else v for v in row) for row in table.itertuples(index=False)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in table)).repartition(3)
+    got = {(r["feature_a"], r["feature_b"]): r["r"] for r in correlation_pairs(df, list(table)).collect()}
+    assert len(got) == 15
+    for (a, b), r in got.items():
+        if {a, b} & {"constant", "none"}:
+            assert r is None
+        else:
+            assert r == pytest.approx(table[a].corr(table[b]), abs=1e-9)
+    assert all(r["r"] is None for r in correlation_pairs(df.limit(0), ["a", "b"]).collect())
