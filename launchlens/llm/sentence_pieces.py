@@ -5,6 +5,10 @@ start at a byte are found by walking a double-array trie, the best cut by the Vi
 recursion.  Pieces never continue past a word's end, so each distinct word of a block of
 texts is cut once, and all of them are cut together, one byte position after another.
 
+A vocabulary that was built by merging pairs states the rank of each piece instead of a log
+score.  Ranks follow frequency, so Zipf's law turns them into log probabilities: the share of
+the piece of rank r is proportional to 1 / r.
+
 Spaces are kept as part of the words that they precede, and a text starts with one more.
 Characters outside the vocabulary are written as the pieces of their bytes.
 """
@@ -87,6 +91,15 @@ class DoubleArrayTrie:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def log_scores(scores: np.ndarray) -> np.ndarray:
+    """The pieces' log probabilities: their scores, or by Zipf's law if those are whole numbers and so only ranks."""
+    if not np.array_equal(scores, np.round(scores)):
+        return scores
+    rank = np.empty(len(scores))
+    rank[np.argsort(-scores, kind="stable")] = np.arange(1, len(scores) + 1)
+    return -np.log(rank) - np.log((1 / rank).sum())
+
+
 class PieceCodec:
     """A vocabulary's pieces with scores, ready to encode and decode blocks of texts.
 
@@ -106,6 +119,7 @@ class PieceCodec:
             raise ValueError("a piece holds a space after other characters")
         plain = [not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) for i in ids]
         self.scores = np.array([model.get_score(i) for i in ids])
+        self.scores[plain] = log_scores(self.scores[plain])
         self.trie = DoubleArrayTrie([n.replace(MARKER, " ").encode() if p else b"" for n, p in zip(names, plain)])
         self.unknown = model.unk_id()
         self.unknown_score = self.scores[plain].min() - _UNKNOWN_PENALTY
@@ -227,7 +241,8 @@ def encode_pieces(documents: DataFrame, model_file: str, *, text: str = "text")
     """Encode every document row: ``document`` (a struct of its columns but the text), ``pieces``,
     and ``lossless``, whether decoding gives the text back (U+2581 decodes as a space).
 
-    Null and empty texts have no pieces; a null text counts as lossless.
+    Null and empty texts have no pieces; a null text counts as lossless.  Texts may be of any length, and
+    repeated rows are each returned.
     """
     shared = documents.sparkSession.sparkContext.broadcast(PieceCodec(model_file))
     kept = [documents[c] for c in documents.columns if c != text] or [F.lit(None).cast("int").alias("none")]

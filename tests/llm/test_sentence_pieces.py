@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from launchlens.llm.sentence_pieces import DoubleArrayTrie, PieceCodec, decode_pieces, encode_pieces
+from launchlens.llm.sentence_pieces import DoubleArrayTrie, PieceCodec, decode_pieces, encode_pieces, log_scores
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,6 @@ def test_same_scores_as_the_library(unigram):
 def test_trie_finds_every_key():
     keys = [b"a", b"ab", b"abc", b"b", b"\xff\x00", b"", b"bca"]
     data = b"abcab\xff\x00bca"
-    import numpy as np
     at, length, number = DoubleArrayTrie(keys).matches(np.frombuffer(data, np.uint8), np.arange(len(data)),
                                                        len(data) - np.arange(len(data)))
     want = {(i, k) for i in range(len(data)) for k, key in enumerate(keys) if key and data.startswith(key, i)}
@@ -76,3 +76,17 @@ def test_broken_bytes_decode_as_replacements(unigram):
     codec = PieceCodec(unigram)
     ids = [[int(codec.byte_ids[0xE2])], None, []]
     assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == ["�", None, ""]
+
+
+def test_merge_ranks_become_log_probabilities():
+    got = np.exp(log_scores(np.array([-2.0, 0.0, -1e9, -1.0])))
+    assert got == pytest.approx(np.array([1 / 3, 1, 1 / 4, 1 / 2]) / (1 + 1 / 2 + 1 / 3 + 1 / 4))
+    known = np.array([-1.5, -3.0])
+    assert log_scores(known) is known
+
+
+def test_words_of_a_merged_vocabulary_stay_whole():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "The international conference was held in Berlin"
+    library, pieces = SentencePieceProcessor(model_file=path), PieceCodec(path).encode(pa.array([text])).to_pylist()[0]
+    assert [library.id_to_piece(i) for i in pieces] == ["▁" + word for word in text.split()]
