@@ -16,7 +16,7 @@ from launchlens.llm.sentence_pieces import encode_pieces
 from launchlens.llm.sharding import assign_shards
 from launchlens.llm.similar_texts import similar_groups
 from launchlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from launchlens.llm.url_filter import Rule, judge_urls
+from launchlens.llm.url_filter import Rule, judge_urls, looks_bad
 from launchlens.llm.warc import archive_folder, read_archives, write_archives
 from launchlens.sources.feeds import table_path
 
@@ -71,8 +71,8 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by written rules or by the standing of its host."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).select("page.page_id", "host", "path", "rule", "verdict", "bad_share",
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", looks_bad(F.col("url"), F.col("html")).alias("bad"))
+    return judge_urls(pages, URL_RULES, bad=F.col("bad")).select("page.page_id", "host", "path", "rule", "verdict", "bad_share",
                                                "bad_share_low")
 
 

@@ -5,7 +5,8 @@ Few pages are known per host, so the share is shrunk: a host starts from what it
 registered domain shows, a domain from its suffix, a suffix from all pages.  How
 strongly each level holds its members together (the size of the beta prior) is
 estimated from the data by moments.  A page is blocked when even the lower bound of
-its host's share exceeds the limit.
+its host's share exceeds the limit.  Where no outcomes are recorded, ``looks_bad`` tells
+them from the pages themselves.
 """
 
 from __future__ import annotations
@@ -33,6 +34,25 @@ class Rule(NamedTuple):
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "com.cn", "co.za")
 
 
+#: Words that name gambling, medicine sales, adult content, tracking and spam when they stand alone in an address.
+BAD_WORDS = ("ads", "adserver", "adult", "bet", "bets", "betting", "bingo", "casino", "cialis", "escort", "escorts",
+             "gambling", "jackpot", "lottery", "malware", "phishing", "pills", "poker", "porn", "roulette", "sex",
+             "slots", "spam", "tracker", "viagra", "warez", "xxx")
+_MARKUP = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>"
+
+
+def looks_bad(url: Column, html: Column, words: Sequence[str] = BAD_WORDS) -> Column:
+    """Whether one of the words stands in the address, or the page has no text or is half links or more.
+
+    Of a page without html only the address counts; it is null, unknown, if that shows nothing.
+    """
+    host, path = host_and_path(url)
+    named = F.concat(host, F.translate(path, UPPER, LOWER)).rlike(f"(?<![a-z])({'|'.join(words)})(?![a-z])")
+    size = lambda part: F.length(F.regexp_replace(F.regexp_replace(part, _MARKUP, ""), r"\s+", ""))
+    links = F.array_join(F.regexp_extract_all(html, F.lit(r"(?is)<a\b[^>]*>(.*?)</a\s*>"), F.lit(1)), "")
+    return F.when(named, True).otherwise(2 * size(links) >= size(html))
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of an address; both empty for null or without ``://``."""
     at = F.instr(url, "://")
@@ -95,6 +115,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, url: str = "url", bad
     ``bad_share`` (posterior mean of its host) and ``bad_share_low`` (that many standard
     deviations below).
 
+    Each of repeated rows gets its verdict and counts as a page of its host; addresses may be of any length.
     Null addresses and those without ``://`` have an empty host, which is judged like any
     other.  With no known outcome at all, pages without a rule are allowed.
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from launchlens.llm.url_filter import Rule, judge_urls
+from launchlens.llm.url_filter import Rule, judge_urls, looks_bad
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "a.org", "/es/"), Rule("allow", "x.a.org", "/es/1"),
          Rule("block", "com", "")]
@@ -51,3 +51,25 @@ def test_no_pages_or_no_outcomes(spark):
     assert judge_urls(spark.createDataFrame([], schema), RULES).collect() == []
     got = judge_urls(spark.createDataFrame([("http://a.net/",)], schema), RULES).collect()
     assert [r["verdict"] for r in got] == ["allow"]
+
+
+def test_outcomes_from_the_pages(spark):
+    # Made-up addresses and pages.
+    text, links = "<p>Some words to read.</p>", "<a href='x'>many</a> <A>links</A> <script>var words = 1</script>"
+    rows = [("http://best-casino.net/", text, True), ("http://a.net/free/POKER.html", None, True), ("http://a.net/", text, False),
+            ("http://alphabet.net/sextant", text + links[:20], False), ("http://a.net/1", links, True), ("http://a.net/2", "", True),
+            ("http://a.net/3", "<style>p {}</style><!-- a > b -->\n", True), ("http://a.net/4", None, None), (None, text, False),
+            ("http://a.net/5", "<p>" + "word " * 200_000 + links, False)]
+    df = spark.createDataFrame(rows, "url string, html string, want boolean")
+    for r in df.select("url", "want", looks_bad(F.col("url"), F.col("html")).alias("got")).collect():
+        assert r["got"] == r["want"], r["url"]
+
+
+def test_hosts_are_blocked_for_what_most_of_their_pages_are(spark):
+    good, bad = "<p>Words to read.</p>", "<a>links only</a>"  # made up
+    rows = [(f"http://www.farm.net/{i}", bad if i % 10 else good) for i in range(50)]
+    rows += [(f"http://h{k}.net/{i}", good if i % 10 else bad) for k in range(8) for i in range(50)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    got = judge_urls(pages, [], bad=looks_bad(F.col("url"), F.col("html"))).collect()
+    assert {r["host"] for r in got if r["verdict"] == "block"} == {"www.farm.net"}
+    assert sum(r["verdict"] == "block" for r in got) == 50
