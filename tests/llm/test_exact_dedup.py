@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import pytest
+
 from launchlens.llm.exact_dedup import exact_duplicates
 
 
-def test_groups_equal_texts(spark):
+@pytest.mark.parametrize("most_groups", [1000, 1])
+def test_groups_equal_texts(spark, most_groups):
     long = "word " * 30_000
     texts = [None, "", " ", "\t\n", "a b", "a  b", "a\n\tb", "a b ", "b a", long, long + "x", long + "y",
              "\u00a0", "日本 語", "日本\r\n語", long.replace("word ", "word\f"), "a b"]
@@ -18,7 +21,7 @@ def test_groups_equal_texts(spark):
         groups[re.sub(r"[ \t\n\v\f\r]+", " ", t or "")].append(i)
     want = {i: (min(ids), len(ids), i == min(ids)) for ids in groups.values() for i in ids}
     docs = spark.createDataFrame(rows, "doc_id long, text string, keep_id long").repartition(3)
-    got = exact_duplicates(docs, prefix_chars=4).collect()
+    got = exact_duplicates(docs, prefix_chars=4, most_groups=most_groups).collect()
     assert {r["document"]["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in got} == want
     assert all(r["document"]["keep_id"] == 2 * r["document"]["doc_id"] for r in got)
 
