@@ -70,14 +70,21 @@ def tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_tags_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's tags mapped to the catalog spelling, ignoring case and outer spaces."""
     s = LaunchStudy.open(spark, data_dir)
-    tokens = s.clean.select("game_id", F.explode("tags").alias("token"))
-    catalog = s.tag_catalog.select(F.lower(F.trim("tag")).alias("_k"), F.col("tag").alias("_ctag"),
-                                   "tag_group")
+    return normalized_tags(s.clean, s.tag_catalog)
+
+
+def normalized_tags(launches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per launch and tag.  ``launches`` holds a game once, so its repeated tags are dropped without a shuffle."""
+    known = catalog.select(F.lower(F.trim("tag")).alias("_k"), F.col("tag").alias("_ctag"), "tag_group")
+    texts = launches.select("game_id", F.array_distinct(F.transform("tags", lambda tag: F.trim(tag))).alias("_texts"))
+    keyed = texts.select("game_id", "_texts", F.transform("_texts", lambda text: F.lower(text)).alias("_keys"))
+    tokens = keyed.select("game_id", "_keys", F.posexplode("_texts").alias("_at", "token"))
+    # Spellings that differ in case are one tag if the catalog knows it, and then the first one stands for all.
+    tokens = tokens.select("game_id", "token", (F.array_position("_keys", F.lower("token")) == F.col("_at") + 1).alias("_first"))
     # The catalog is a fixed list of store tags (tens of rows), safe to broadcast.
-    j = tokens.join(F.broadcast(catalog), F.lower(F.trim("token")) == F.col("_k"), "left")
-    return (j.select("game_id", F.coalesce("_ctag", F.trim("token")).alias("tag"), "tag_group",
-                     F.col("_ctag").isNotNull().alias("in_catalog"))
-            .dropDuplicates(["game_id", "tag"]))
+    j = tokens.join(F.broadcast(known), F.lower("token") == F.col("_k"), "left").where("_ctag IS NULL OR _first")
+    return j.select("game_id", F.coalesce("_ctag", "token").alias("tag"), "tag_group",
+                    F.col("_ctag").isNotNull().alias("in_catalog"))
 
 
 def uncatalogued_tags(spark: SparkSession, data_dir: str) -> DataFrame:

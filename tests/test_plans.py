@@ -17,6 +17,7 @@ import os
 import pytest
 
 from launchlens.plans import cleaning, contrast, explore, features
+from launchlens.plans.features import normalized_tags
 from launchlens.plans.study import LaunchStudy
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -114,3 +115,12 @@ def test_latest_revision_limits_before_the_shuffle(spark, data_dir):
 
     visit(plan, False)
     assert below_exchange, "no partial per-key limit before the shuffle"
+
+
+def test_tags_of_a_launch_are_mapped_without_a_shuffle(spark):
+    launches = spark.createDataFrame([("a", ["rpg", "RPG ", "Odd", "odd", "Odd "]), ("b", ["Rpg"]), ("c", [])], "game_id string, tags array<string>")
+    catalog = spark.createDataFrame([("RPG", "genre")], "tag string, tag_group string")
+    found = normalized_tags(launches, catalog)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", "Odd", None, False), ("a", "RPG", "genre", True), ("a", "odd", None, False), ("b", "RPG", "genre", True)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().toString()
