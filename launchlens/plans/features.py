@@ -90,8 +90,7 @@ def normalized_tags(launches: DataFrame, catalog: DataFrame) -> DataFrame:
 def uncatalogued_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag texts on clean launches that match no catalog tag, with the games carrying them."""
     norm = launch_tags_normalized(spark, data_dir)
-    return (norm.where(~F.col("in_catalog")).groupBy("tag")
-            .agg(F.count_distinct("game_id").alias("n_launches")))
+    return norm.where(~F.col("in_catalog")).groupBy("tag").agg(F.count("*").alias("n_launches"))
 
 
 def success_tier_bins(spark: SparkSession, data_dir: str) -> DataFrame:
