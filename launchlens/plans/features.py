@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchlens import preset as P
@@ -140,9 +140,8 @@ def top_cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id", "title", "genre", "studio_id", "price_usd", "wishlists", "score")
 
 
-def readiness_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven launch-readiness rules per clean launch and how many it passes."""
-    a = LaunchStudy.open(spark, data_dir).analysis
+def checklist_rules() -> dict[str, Column]:
+    """The seven launch-readiness rules over the analysis columns; a missing value fails its rule."""
     rules = {
         "rule_track_record": (F.col("developer_prior_titles") >= 3)
         & (F.col("developer_avg_prior_rating") > 0.70),
@@ -153,8 +152,13 @@ def readiness_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule_not_early_access": ~F.col("has_early_access"),
         "rule_midweek": F.col("day_index").isin(2, 3, 4),
     }
-    cols = [F.coalesce(expr, F.lit(False)).alias(name) for name, expr in rules.items()]
-    out = a.select("game_id", *cols)
+    return {name: F.coalesce(expr, F.lit(False)) for name, expr in rules.items()}
+
+
+def readiness_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven launch-readiness rules per clean launch and how many it passes."""
+    rules = checklist_rules()
+    out = LaunchStudy.open(spark, data_dir).analysis.select("game_id", *[rule.alias(name) for name, rule in rules.items()])
     total = None
     for name in rules:
         term = F.col(name).cast("int")

@@ -15,8 +15,10 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from launchlens.plans import cleaning, contrast, explore, features
+from launchlens.plans.contrast import rule_pass_rates
 from launchlens.plans.features import normalized_tags
 from launchlens.plans.study import LaunchStudy
 
@@ -124,3 +126,10 @@ def test_tags_of_a_launch_are_mapped_without_a_shuffle(spark):
     assert sorted(map(tuple, found.collect()), key=str) == [
         ("a", "Odd", None, False), ("a", "RPG", "genre", True), ("a", "odd", None, False), ("b", "RPG", "genre", True)]
     assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
+def test_rule_pass_rates_come_from_one_pass(spark):
+    launches = spark.createDataFrame([(True, 5), (True, 1), (False, 5), (False, 1), (False, 2), (False, 0)], "top boolean, n int")
+    found = rule_pass_rates(launches, {"rule_n": F.col("n") >= 5, "rule_none": F.col("n") > 9}, "top")
+    assert {r["rule"]: tuple(r)[1:] for r in found.collect()} == {"rule_n": (0.5, 0.25, 2.0), "rule_none": (0.0, 0.0, None)}
+    assert "Join" not in found._jdf.queryExecution().toString()
