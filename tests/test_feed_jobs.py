@@ -90,6 +90,11 @@ def test_upsert_merge_equals_full_build_and_is_idempotent(spark, feed):
     assert first == full == second
 
 
+def test_latest_revisions_are_sorted_once(feed):
+    plan = latest_per_key(feed, "game_id", "ingested_at")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def _write_batches(spark, rows_batches, folder):
     for i, rows in enumerate(rows_batches):
         spark.createDataFrame(rows, RAW_LAUNCH_SCHEMA).coalesce(1).write.parquet(
