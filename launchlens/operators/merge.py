@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.operators.latest import latest_per_key
+from launchlens.operators.latest import latest_in_place
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.sources.files import exists
 
@@ -30,22 +30,18 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
     copy is put in place again instead of merging with a table that may lack
     some of them.  A batch may be empty.
     """
-    checked = with_reject_reason(batch).withColumn(
+    incoming = with_reject_reason(batch).withColumn(
         BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int"))
-    incoming = latest_per_key(checked, key, order_col)
     if not exists(spark, f"{staging_path}/_SUCCESS"):
+        revisions = incoming
         if exists(spark, table_path):
-            buckets = [r[BUCKET_COL] for r in incoming.select(BUCKET_COL).distinct().collect()]
-            current = (spark.read.schema(incoming.schema).parquet(table_path)
-                       .where(F.col(BUCKET_COL).isin(buckets)))
-            merged = latest_per_key(current.unionByName(incoming), key, order_col)
-        else:
-            merged = incoming
-        # One task per bucket writes it, so a merge adds one file per touched bucket
-        # instead of one per (task, bucket); size n_buckets so a bucket stays near a
-        # gigabyte as the table grows.
-        (merged.repartition(n_buckets, BUCKET_COL)
-         .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path))
+            current = spark.read.schema(incoming.schema).parquet(table_path)
+            touched = F.col(BUCKET_COL).isin([r[0] for r in incoming.select(BUCKET_COL).distinct().collect()])
+            revisions = current.where(touched).unionByName(incoming.where(touched))
+        # One task holds all rows of a bucket: it picks the newest revisions and writes the bucket's only
+        # file without a further shuffle.  Size n_buckets so a bucket stays near a gigabyte as the table grows.
+        merged = latest_in_place(revisions.repartitionById(n_buckets, F.col(BUCKET_COL)), [BUCKET_COL, key], order_col)
+        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path)
     (spark.read.schema(incoming.schema).parquet(staging_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table_path))
 
