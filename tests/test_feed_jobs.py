@@ -90,6 +90,19 @@ def test_upsert_merge_equals_full_build_and_is_idempotent(spark, feed):
     assert first == full == second
 
 
+def test_merging_a_batch_again_writes_no_bucket(spark, feed):
+    work = tempfile.mkdtemp(prefix="merge-test-")
+    table = os.path.join(work, "latest")
+    files = lambda: {name for _, _, names in os.walk(table) for name in names if name.endswith(".parquet")}
+    upsert_latest(spark, table, feed, os.path.join(work, "s0"), n_buckets=4)
+    before = files()
+    upsert_latest(spark, table, feed.where("game_id < 'G5'"), os.path.join(work, "s1"), n_buckets=4)
+    assert before and files() == before
+    newer = feed.where("game_id = 'G9'").withColumn("ingested_at", F.lit(T0 + dt.timedelta(days=9)))
+    upsert_latest(spark, table, newer, os.path.join(work, "s2"), n_buckets=4)
+    assert len(before - files()) == 1
+
+
 def test_latest_revisions_are_sorted_once(feed):
     plan = latest_per_key(feed, "game_id", "ingested_at")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
