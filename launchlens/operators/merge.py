@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlens.operators.latest import latest_in_place
+from launchlens.operators.latest import latest_per_key
 from launchlens.operators.validate import build_clean_from_latest, with_reject_reason
 from launchlens.sources.files import exists
 
@@ -50,7 +50,7 @@ def upsert_latest(spark: SparkSession, table_path: str, batch: DataFrame, stagin
             revisions = current.where(touched).unionByName(incoming.where(touched))
         # One task holds all rows of a bucket: it picks the newest revisions and writes the bucket's only
         # file without a further shuffle.  Size n_buckets so a bucket stays near a gigabyte as the table grows.
-        merged = latest_in_place(revisions.repartitionById(n_buckets, F.col(BUCKET_COL)), [BUCKET_COL, key], order_col)
+        merged = latest_per_key(revisions.repartitionById(n_buckets, F.col(BUCKET_COL)), [BUCKET_COL, key], order_col)
         merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging_path)
     (spark.read.schema(incoming.schema).parquet(staging_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table_path))
