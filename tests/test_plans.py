@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,15 @@ def test_rule_pass_rates_come_from_one_pass(spark):
     found = rule_pass_rates(launches, {"rule_n": F.col("n") >= 5, "rule_none": F.col("n") > 9}, "top")
     assert {r["rule"]: tuple(r)[1:] for r in found.collect()} == {"rule_n": (0.5, 0.25, 2.0), "rule_none": (0.0, 0.0, None)}
     assert "Join" not in found._jdf.queryExecution().toString()
+
+
+def test_code_for_derived_columns_can_be_compiled(spark, data_root, tmp_path):
+    """The JVM interprets generated methods of more than 8,000 bytes instead of compiling them."""
+    derived = LaunchStudy(spark, f"{data_root}/sf0.001", str(tmp_path))._derived_columns()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", derived._jdf.queryExecution().explainString(mode))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(map(int, sizes)) < 8000
