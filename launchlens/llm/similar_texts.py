@@ -35,6 +35,7 @@ MOST_PAIRED = 10
 SHINGLES_PER_BLOCK = 500_000
 ELEMENTS_PER_PART = 2.2
 _MEMBER = np.dtype([("key", "<i8"), ("size", "<i4"), ("need", "<i4"), ("band", "<i4")])
+_ENTRY = np.dtype([("step", "<u8"), ("local", "<u4")])
 _LOCAL_BITS = np.uint64(20)
 _PAIRS = "a long, b long, band int, shared long, need_a int, need_b int"
 
@@ -82,30 +83,42 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_shingles", "set_key"])
 
 
+def _packed(records: np.ndarray) -> bytes:
+    """Records in compressed form, all first bytes before all second ones, as bytes of one place are alike."""
+    places = np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1).T)
+    return np.int64(places.nbytes).tobytes() + pa.compress(places, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
+    places = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 def _signed(buckets: int):
     """Signatures of a batch of texts, packed per bucket with the classes that they belong to."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members, packed, seen = [], [], set()
+            members, signed, seen = [], [], set()
             for _, own, key in shingle_sets(batch.column(0)):
                 if key in seen:
                     continue
                 seen.add(key)
                 for band, need, signatures in part_signatures(own):
-                    packed.append((signatures >> _LOCAL_BITS << _LOCAL_BITS) | np.uint64(len(members)))
+                    signed.append((signatures >> _LOCAL_BITS << _LOCAL_BITS) | np.uint64(len(members)))
                     members.append((key, len(own), need, band))
             if not members:
                 continue
-            members, packed = np.array(members, _MEMBER), np.sort(np.concatenate(packed))
+            members, signed = np.array(members, _MEMBER), np.sort(np.concatenate(signed))
             bounds = [k * 2 ** 64 // buckets >> 20 << 20 for k in range(1, buckets)]
-            edges = np.searchsorted(packed, np.array(bounds, np.uint64))
+            edges = np.searchsorted(signed, np.array(bounds, np.uint64))
             rows = []
-            for bucket, own in enumerate(np.split(packed, edges)):
+            for bucket, own in enumerate(np.split(signed, edges)):
                 local = (own & ((np.uint64(1) << _LOCAL_BITS) - np.uint64(1))).astype(np.int64)
                 used, local = np.unique(local, return_inverse=True)
-                own = (own >> _LOCAL_BITS << _LOCAL_BITS) | local.astype(np.uint64)
                 if len(own):
-                    rows.append((bucket, own.tobytes(), members[used].tobytes()))
+                    entries = np.empty(len(own), _ENTRY)
+                    entries["step"], entries["local"] = np.diff(own >> _LOCAL_BITS, prepend=np.uint64(0)), local
+                    rows.append((bucket, _packed(entries), _packed(members[used])))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
                                               pa.array([r[1] for r in rows], pa.binary()),
                                               pa.array([r[2] for r in rows], pa.binary())],
@@ -121,10 +134,8 @@ def _candidates(table: pa.Table, most_paired: int) -> pa.Table:
     """
     members, entries, at = [], [], 0
     for packed, own in zip(table.column("packed").to_pylist(), table.column("members").to_pylist()):
-        own = np.frombuffer(own, _MEMBER)
-        packed = np.frombuffer(packed, np.uint64)
-        local = (packed & ((np.uint64(1) << _LOCAL_BITS) - np.uint64(1))).astype(np.int64)
-        entries.append((packed >> _LOCAL_BITS, local + at))
+        own, packed = _unpacked(own, _MEMBER), _unpacked(packed, _ENTRY)
+        entries.append((np.cumsum(packed["step"]), packed["local"].astype(np.int64) + at))
         members.append(own)
         at += len(own)
     members = np.concatenate(members)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from launchlens.llm.components import components
-from launchlens.llm.similar_texts import similar_groups
+from launchlens.llm.similar_texts import _MEMBER, _packed, _unpacked, similar_groups
 
 
 def shingles(text):
@@ -92,3 +93,11 @@ def test_components_of_chains_and_stars(spark, length):
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = {n: c for n, c in roots(nodes, [x for x in links if x[0] != x[1]]).items() if n != c}
     assert got == want
+
+
+def test_packed_records_come_back_whole_and_small():
+    records = np.zeros(5000, _MEMBER)
+    records["key"] = np.random.default_rng(3).integers(-2 ** 63, 2 ** 63 - 1, 5000)
+    records["size"], records["need"], records["band"] = 50 + np.arange(5000) % 90, 7, 6
+    packed = _packed(records)
+    assert (_unpacked(packed, _MEMBER) == records).all() and len(packed) < 0.6 * records.nbytes
